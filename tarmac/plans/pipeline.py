@@ -38,15 +38,20 @@ def _root_id(root: str) -> str:
     return hashlib.sha1(norm.encode()).hexdigest()[:16]
 
 
-def stage(spark: SparkSession, root: str, name: str, build: Callable[[str], None]) -> DataFrame:
-    """Materialise a stage once per application and data folder, then read it back."""
+def stage_path(spark: SparkSession, root: str, name: str, build: Callable[[str], None]) -> str:
+    """Materialise a stage once per application and data folder; return its folder."""
     key = (spark.sparkContext.applicationId, _root_id(root), name)
     path = _STAGES.get(key)
     if path is None:
         path = f"{work_dir(spark)}/{_root_id(root)}/{name}"
         build(path)
         _STAGES[key] = path
-    return spark.read.parquet(path)
+    return path
+
+
+def stage(spark: SparkSession, root: str, name: str, build: Callable[[str], None]) -> DataFrame:
+    """Materialise a stage once per application and data folder, then read it back."""
+    return spark.read.parquet(stage_path(spark, root, name, build))
 
 
 def code_map(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +115,22 @@ def cleaned_flights(spark: SparkSession, root: str, min_agreement: float = 99.0,
 
 def key_columns() -> list[str]:
     return list(BUSINESS_KEY)
+
+
+
+def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Stage: the eight reporting marts, each stored as its own small table under one folder."""
+    from tarmac.domain import MART_NAMES
+    from tarmac.operators import marts as mart_ops
+    from tarmac.sources.marts import write_marts
+
+    def build(path: str) -> None:
+        write_marts(mart_ops.build_marts(cleaned_flights(spark, root), read_table(spark, root, "airports")), path)
+    base = stage_path(spark, root, "marts", build)
+    return {name: spark.read.parquet(f"{base}/{name}") for name in MART_NAMES}
+
+
+def mart_root(spark: SparkSession, root: str) -> str:
+    """Folder holding the stored marts (built on first use)."""
+    marts(spark, root)
+    return f"{work_dir(spark)}/{_root_id(root)}/marts"
