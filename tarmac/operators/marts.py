@@ -15,18 +15,20 @@ from tarmac.domain import CAUSE_COLUMNS, DELAY_BAND_ORDER, DELAY_THRESHOLD, MIN_
 from tarmac.functions.numeric import pct, round_ratio
 from tarmac.operators.enrich import sized_broadcast
 
-COMPLETED = F.col("status") == "completed"
+def completed() -> Column:
+    """True on completed flights (neither cancelled nor diverted)."""
+    return F.col("status") == "completed"
 
 
 def _when_completed(c: str) -> Column:
-    return F.when(COMPLETED, F.col(c))
+    return F.when(completed(), F.col(c))
 
 
 def base_sums() -> list[Column]:
     """Integer building blocks of the punctuality measures (one partial aggregation)."""
     return [
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if(COMPLETED).alias("_completed"),
+        F.count_if(completed()).alias("_completed"),
         F.count_if(F.col("status") == "cancelled").alias("_cancelled"),
         F.count_if(F.col("status") == "diverted").alias("_diverted"),
         F.sum("is_delayed").alias("_delayed"),
@@ -88,7 +90,7 @@ def airline_metrics(fact: DataFrame) -> DataFrame:
 
 def peak_hours(fact: DataFrame, hour_min: int = 100) -> DataFrame:
     """Per origin: the eligible hour with the worst delay rate and the busiest eligible hour's share."""
-    hourly = (fact.where(COMPLETED)
+    hourly = (fact.where(completed())
               .groupBy("ORIGIN_AIRPORT", "sched_dep_hour")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("is_delayed").alias("d"), F.count("is_delayed").alias("l"))
               .where(F.col("n") >= hour_min))
@@ -160,7 +162,7 @@ def time_trends(fact: DataFrame) -> DataFrame:
 
 
 def delay_distribution(fact: DataFrame) -> DataFrame:
-    counts = fact.where(COMPLETED).groupBy(F.col("delay_category").alias("delay_bucket")).agg(
+    counts = fact.where(completed()).groupBy(F.col("delay_category").alias("delay_bucket")).agg(
         F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return counts.select("delay_bucket", "count", pct(F.col("count"), total).alias("percentage"))
@@ -171,7 +173,7 @@ CAUSE_NAMES = {"delay_carrier": "carrier", "delay_weather": "weather", "delay_na
 
 
 def delay_causes(fact: DataFrame) -> DataFrame:
-    late = COMPLETED & (F.col("ARRIVAL_DELAY") >= DELAY_THRESHOLD)
+    late = completed() & (F.col("ARRIVAL_DELAY") >= DELAY_THRESHOLD)
     one = fact.agg(F.count_if(late).alias("_late"),
                    *[F.coalesce(F.sum(F.when(late, F.col(c))), F.lit(0)).alias(c) for c in CAUSE_COLUMNS])
     long = one.select("_late", F.inline(F.array(*[F.struct(F.lit(n).alias("cause"), F.col(c).cast("long").alias("total_minutes"))
@@ -206,7 +208,7 @@ def build_marts(fact: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
 
 def reconcile(fact: DataFrame, marts: dict[str, DataFrame], tol: float = 0.01) -> DataFrame:
     """(check, expected, actual, passed): mart totals against the fact table, KPIs against direct counts."""
-    direct = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_if(COMPLETED).alias("completed"),
+    direct = fact.agg(F.count(F.lit(1)).alias("rows"), F.count_if(completed()).alias("completed"),
                       F.sum("is_delayed").alias("delayed"), F.count("is_delayed").alias("labelled"),
                       F.count_if(F.col("status") == "cancelled").alias("cancelled"))
     direct = direct.select(

@@ -13,7 +13,7 @@ from tarmac.domain import BUSINESS_KEY, DELAY_THRESHOLD
 from tarmac.functions import flight as fx
 from tarmac.functions.numeric import mean, pct, ratio, round_ratio
 from tarmac.operators.enrich import sized_broadcast
-from tarmac.operators.marts import COMPLETED, severity_position
+from tarmac.operators.marts import completed, severity_position
 
 
 def _rate_parts() -> list[Column]:
@@ -22,7 +22,7 @@ def _rate_parts() -> list[Column]:
 
 def airline_summary(fact: DataFrame) -> DataFrame:
     """Completed flights per carrier with mean delays and delay rate."""
-    return (fact.where(COMPLETED).groupBy(F.col("AIRLINE").alias("airline_code"))
+    return (fact.where(completed()).groupBy(F.col("AIRLINE").alias("airline_code"))
             .agg(F.count(F.lit(1)).alias("flights"), mean("DEPARTURE_DELAY").alias("avg_dep_delay"),
                  mean("ARRIVAL_DELAY").alias("avg_arr_delay"), F.sum("is_delayed").alias("_d"),
                  F.count("is_delayed").alias("_l"))
@@ -59,7 +59,7 @@ def table_diff(a: DataFrame, b: DataFrame, left: str = "a_only", right: str = "b
 
 
 def worst_origins(fact: DataFrame, k: int = 5, min_n: int = 10000) -> DataFrame:
-    per = (fact.where(COMPLETED).groupBy(F.col("ORIGIN_AIRPORT").alias("origin")).agg(*_rate_parts())
+    per = (fact.where(completed()).groupBy(F.col("ORIGIN_AIRPORT").alias("origin")).agg(*_rate_parts())
            .select("origin", F.col("_n").alias("flights"), pct("_d", "_l").alias("delay_rate_pct")))
     order = [F.col("delay_rate_pct").desc_nulls_last(), F.col("origin").asc()]
 
@@ -73,7 +73,7 @@ def worst_origins(fact: DataFrame, k: int = 5, min_n: int = 10000) -> DataFrame:
 def airport_league(fact: DataFrame, airports: DataFrame, min_n: int = 10000, k: int = 10) -> DataFrame:
     dim = sized_broadcast(airports.select(F.col("IATA_CODE").alias("_code"), F.col("AIRPORT").alias("airport"),
                                           F.col("CITY").alias("city"), F.col("STATE").alias("state")))
-    joined = fact.where(COMPLETED).join(dim, F.col("ORIGIN_AIRPORT") == F.col("_code"), "inner")
+    joined = fact.where(completed()).join(dim, F.col("ORIGIN_AIRPORT") == F.col("_code"), "inner")
     g = (joined.groupBy("airport", "city", "state")
          .agg(F.count(F.lit(1)).alias("departures"), mean("DEPARTURE_DELAY").alias("avg_dep_delay"),
               F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_l"))
@@ -83,7 +83,7 @@ def airport_league(fact: DataFrame, airports: DataFrame, min_n: int = 10000, k:
 
 
 def route_rank_both_ways(fact: DataFrame, min_n: int = 1000, k: int = 10) -> DataFrame:
-    per = (fact.where(COMPLETED).groupBy("route")
+    per = (fact.where(completed()).groupBy("route")
            .agg(F.min("ORIGIN_AIRPORT").alias("origin"), F.min("DESTINATION_AIRPORT").alias("destination"),
                 F.count(F.lit(1)).alias("flights"), mean("ARRIVAL_DELAY").alias("avg_delay"),
                 F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_l"))
@@ -96,7 +96,7 @@ def route_rank_both_ways(fact: DataFrame, min_n: int = 1000, k: int = 10) -> Dat
 
 def worst_airport_per_state(fact: DataFrame, airports: DataFrame, min_n: int = 5000, k: int = 10) -> DataFrame:
     dim = sized_broadcast(airports.select(F.col("IATA_CODE").alias("_code"), F.col("STATE").alias("state")))
-    g = (fact.where(COMPLETED).join(dim, F.col("ORIGIN_AIRPORT") == F.col("_code"), "inner")
+    g = (fact.where(completed()).join(dim, F.col("ORIGIN_AIRPORT") == F.col("_code"), "inner")
          .groupBy("state", F.col("ORIGIN_AIRPORT").alias("origin"))
          .agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_l"))
          .where(F.col("flights") >= min_n))
@@ -117,20 +117,20 @@ def cancellation_reason_share(fact: DataFrame) -> DataFrame:
 
 
 def hourly_profile(fact: DataFrame) -> DataFrame:
-    return (fact.where(COMPLETED).groupBy(F.col("sched_dep_hour").alias("hour"))
+    return (fact.where(completed()).groupBy(F.col("sched_dep_hour").alias("hour"))
             .agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_l"),
                  mean("DEPARTURE_DELAY").alias("avg_dep_delay"))
             .select("hour", "flights", pct("_d", "_l").alias("delay_rate_pct"), "avg_dep_delay"))
 
 
 def season_weekday(fact: DataFrame) -> DataFrame:
-    return (fact.where(COMPLETED).groupBy("season", fx.weekday_label("DAY_OF_WEEK").alias("day"))
+    return (fact.where(completed()).groupBy("season", fx.weekday_label("DAY_OF_WEEK").alias("day"))
             .agg(F.sum("is_delayed").alias("_d"), F.count("is_delayed").alias("_l"))
             .select("season", "day", pct("_d", "_l").alias("delay_rate_pct")))
 
 
 def cause_averages(fact: DataFrame) -> DataFrame:
-    late = COMPLETED & (F.col("ARRIVAL_DELAY") >= DELAY_THRESHOLD)
+    late = completed() & (F.col("ARRIVAL_DELAY") >= DELAY_THRESHOLD)
     from tarmac.operators.marts import CAUSE_NAMES
     one = fact.agg(F.count_if(late).alias("late_flights"),
                    *[F.sum(F.when(late, F.col(c))).alias(f"_{n}") for c, n in CAUSE_NAMES.items()])
@@ -156,7 +156,7 @@ def count_by(df: DataFrame, column: str) -> DataFrame:
 
 
 def airline_origin_pairs(fact: DataFrame, min_n: int = 50) -> DataFrame:
-    done = fact.where(COMPLETED)
+    done = fact.where(completed())
     a = (done.groupBy(F.col("AIRLINE").alias("airline_code"), F.col("ORIGIN_AIRPORT").alias("place"))
          .agg(F.count(F.lit(1)).alias("flights"), mean("ARRIVAL_DELAY", None).alias("avg_delay"))
          .select(F.lit("airline_origin").alias("grain"), "airline_code", "place", "flights", "avg_delay",
@@ -177,7 +177,7 @@ def route_airline_cross(fact: DataFrame, min_n: int = 1000, max_carriers: int =
     """
     routes = (fact.groupBy(F.col("ORIGIN_AIRPORT").alias("origin"), F.col("DESTINATION_AIRPORT").alias("destination"))
               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_n))
-    carriers = (fact.where(COMPLETED).groupBy(F.col("AIRLINE").alias("airline_code"))
+    carriers = (fact.where(completed()).groupBy(F.col("AIRLINE").alias("airline_code"))
                 .agg(F.count(F.lit(1)).alias("airline_flights"), mean("ARRIVAL_DELAY", None).alias("airline_avg_delay")))
     carriers = sized_broadcast(carriers, max_carriers)
     return routes.crossJoin(carriers)
@@ -185,7 +185,7 @@ def route_airline_cross(fact: DataFrame, min_n: int = 1000, max_carriers: int =
 
 def delay_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of arrival delay per carrier (mergeable sketches, no global sort)."""
-    done = fact.where(COMPLETED & F.col("ARRIVAL_DELAY").isNotNull())
+    done = fact.where(completed() & F.col("ARRIVAL_DELAY").isNotNull())
     q = F.percentile_approx("ARRIVAL_DELAY", [0.25, 0.5, 0.75], accuracy)
     return (done.groupBy(F.col("AIRLINE").alias("airline_code")).agg(F.count(F.lit(1)).alias("flights"), q.alias("_q"))
             .select("airline_code", "flights", F.col("_q")[0].cast("double").alias("p25"),
