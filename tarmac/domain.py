@@ -49,14 +49,6 @@ WEATHER_VALUES = ["temp_c", "dewpoint_c", "wind_speed", "visibility_m", "ceiling
 WEATHER_FLAGS = ["wx_thunderstorm", "wx_snow", "wx_rain", "wx_fog", "wx_freezing", "wx_haze_smoke"]
 WEATHER_COLUMNS = WEATHER_VALUES + WEATHER_FLAGS
 
-# Columns only known after departure; a planning-time model must never see them.
-POST_DEPARTURE_COLUMNS = [
-    "dep_delay", "arr_delay", "is_delayed_dep", "actual_dep_min", "actual_arr_min", "taxi_out",
-    "taxi_in", "air_time", "actual_duration", "delay_category", "status", "cancellation_reason",
-    "cancelled_after_pushback", "delay_carrier", "delay_weather", "delay_nas", "delay_security",
-    "delay_late_aircraft",
-]
-
 # Minimum samples before an entity is ranked.
 MIN_AIRPORT_FLIGHTS = 10000
 MIN_ROUTE_FLIGHTS = 1000

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.domain import BUSINESS_KEY, POST_DEPARTURE_COLUMNS, WEATHER_COLUMNS
+from tarmac.domain import BUSINESS_KEY, WEATHER_COLUMNS
 from tarmac.operators.enrich import sized_broadcast
 from tarmac.operators.reports import key_uniform
 
@@ -23,22 +23,25 @@ LOOKUPS = {
     "origin_hour": ("ORIGIN_AIRPORT", "sched_dep_hour"),
     "airline_origin": ("AIRLINE", "ORIGIN_AIRPORT"),
 }
-RATE_FEATURES = {name: f"{name}_delay_rate" for name in LOOKUPS}
+RATE_FEATURES = {name: f"{'dest' if name == 'destination' else name}_delay_rate" for name in LOOKUPS}
 BASE_RATES = ["origin", "destination", "airline", "route"]
 INTERACTION_RATES = ["origin_hour", "airline_origin"]
 CATEGORICAL = ["AIRLINE", "time_of_day", "season"]
 SCHEDULE = ["MONTH", "DAY_OF_WEEK", "sched_dep_hour", "DISTANCE", "SCHEDULED_TIME", "weekend"]
 ROTATION = ["prev_delay", "turnaround", "leg", "inbound"]
+# Everything a model may learn from: the schedule, historical rates, the weather, and how the aircraft came in.
+KNOWN_BEFORE_DEPARTURE = [*CATEGORICAL, *SCHEDULE, *RATE_FEATURES.values(), *WEATHER_COLUMNS, *ROTATION]
 
 
 class LeakageError(ValueError):
-    """A post-departure column was offered to a planning-time model."""
+    """A column that is not known before departure was offered to a delay model."""
 
 
-def assert_no_leakage(features: list[str], banned: list[str] = POST_DEPARTURE_COLUMNS) -> None:
-    bad = sorted({f for f in features if f.lower() in {b.lower() for b in banned}})
+def assert_no_leakage(features: list[str]) -> None:
+    """Fail unless every feature is known before departure."""
+    bad = sorted(set(features) - set(KNOWN_BEFORE_DEPARTURE))
     if bad:
-        raise LeakageError(f"post-departure columns cannot be features: {bad}")
+        raise LeakageError(f"not known before departure, so no features: {bad}")
 
 
 def labelled(fact: DataFrame) -> DataFrame:

@@ -111,39 +111,29 @@ def _best(cands: DataFrame, side: str, other: str) -> DataFrame:
     return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def greedy_match(pairs: DataFrame, unknown: DataFrame, known: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def greedy_match(pairs: DataFrame, unknown: DataFrame, known: DataFrame) -> DataFrame:
     """One-to-one greedy matching by (score desc, u asc, k asc), as rounds of mutually best pairs.
 
     ``pairs`` holds scored sharing pairs (u, k, score); ``unknown``/``known`` hold (code, volume)
     for every code of each side; a pair not in ``pairs`` scores ``0.4 * volume ratio``.
+
+    Works on code-level tables, bounded by the number of airports, so one partition each.
     """
     spark = pairs.sparkSession
     work_dir(spark)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        return _greedy_rounds(spark, pairs, unknown, known, max_rounds)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def _greedy_rounds(spark, pairs: DataFrame, unknown: DataFrame, known: DataFrame, max_rounds: int) -> DataFrame:
-    """The matching rounds; code tables are bounded by the number of airports, so one partition each."""
     pairs, unknown, known = pairs.coalesce(1).checkpoint(), unknown.coalesce(1).checkpoint(), known.coalesce(1).checkpoint()
     limit = min(unknown.count(), known.count())
     accepted = spark.createDataFrame([], "u string, k string, score double")
     taken = 0
-    for _ in range(max_rounds):
-        if taken >= limit:
-            break
+    while taken < limit:
         rem_u = unknown.join(accepted.select(F.col("u").alias("code")), "code", "left_anti")
         rem_k = known.join(accepted.select(F.col("k").alias("code")), "code", "left_anti")
         live = (pairs.join(rem_u.select(F.col("code").alias("u")), "u", "left_semi")
                 .join(rem_k.select(F.col("code").alias("k")), "k", "left_semi"))
         vu = nearest_by_volume(rem_u, rem_k).select(F.col("seeker").alias("u"), F.col("target").alias("k"), "score")
         vk = nearest_by_volume(rem_k, rem_u).select(F.col("target").alias("u"), F.col("seeker").alias("k"), "score")
-        best_u = _best(live.unionByName(vu), "u", "k")
-        best_k = _best(live.unionByName(vk), "k", "u")
+        best_u = _best(live.unionByName(vu).coalesce(1), "u", "k")
+        best_k = _best(live.unionByName(vk).coalesce(1), "k", "u")
         chosen = best_u.join(best_k.select("u", "k"), ["u", "k"])
         accepted = accepted.unionByName(chosen).coalesce(1).checkpoint()
         now = accepted.count()

@@ -65,7 +65,7 @@ def code_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Stage: per mapped origin, how many numeric-code rows agree with known route distances."""
     def build(path: str) -> None:
         agreement = resolve.mapping_agreement(read_flights(spark, root), code_map(spark, root))
-        agreement.coalesce(1).write.mode("overwrite").parquet(path)
+        agreement.repartition(1).write.mode("overwrite").parquet(path)
     return stage(spark, root, "code_agreement", build)
 
 
@@ -109,7 +109,8 @@ def cleaned_flights(spark: SparkSession, root: str, min_agreement: float = 99.0,
             if strict_dimensions:
                 raise StageCheckError(f"flights without a dimension match: {unmatched}")
             warnings.warn(f"flights without a dimension match: {unmatched}", StageCheckWarning, stacklevel=2)
-    df = stage(spark, root, "cleaned_flights", build)
+    checks = f"{min_agreement}" * strict_agreement + "_dimensions" * strict_dimensions
+    df = stage(spark, root, "cleaned_flights" + checks, build)
     return df.select(*RAW_FLIGHT_NAMES, *[c for c in df.columns if c not in RAW_FLIGHT_NAMES])
 
 

@@ -22,7 +22,7 @@ def station_map(spark: SparkSession, root: str, top_n: int = 60) -> DataFrame:
     def build(path: str) -> None:
         wx.resolve_stations(read_table(spark, root, "airports"), read_table(spark, root, "stations"),
                             pipeline.cleaned_flights(spark, root), top_n).coalesce(1).write.mode("overwrite").parquet(path)
-    return pipeline.stage(spark, root, "station_map", build)
+    return pipeline.stage(spark, root, f"station_map_{top_n}", build)
 
 
 def parsed_reports(spark: SparkSession, root: str) -> DataFrame:
