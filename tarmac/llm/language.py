@@ -21,8 +21,8 @@ from tarmac.sources.tables import read_table
 #: Length of a profile, of languages and of documents.
 PROFILE = 400
 UNDETERMINED = "und"
-#: Characters that are counted at a time when the profiles are learned.
-_CHUNK = 1_000_000
+#: N-grams that a task collects before it counts them, and counts that it holds per language.
+_CHUNK, _MOST_COUNTS = 500_000, 500_000
 
 _LETTER: np.ndarray | None = None
 
@@ -56,6 +56,31 @@ def top_ngrams(text: str, size: int = PROFILE) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
+class GramCounts:
+    """Running counts of n-grams, in little memory however much text goes in."""
+
+    def __init__(self):
+        self.grams, self.n = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, grams: np.ndarray) -> None:
+        self.waiting.append(grams)
+        self.size += len(grams)
+        if self.size > _CHUNK:
+            self.merge()
+
+    def merge(self) -> None:
+        grams, n = np.unique(np.concatenate([self.grams[:0], *self.waiting]), return_counts=True)
+        self.waiting, self.size = [], 0
+        self.grams, at = np.unique(np.concatenate([self.grams, grams]), return_inverse=True)
+        self.n = np.bincount(at, np.concatenate([self.n, n]), len(self.grams)).astype(np.int64)
+
+    def rows(self, lang: str) -> pa.RecordBatch:
+        self.merge()
+        return pa.RecordBatch.from_pydict({"lang": [lang] * len(self.grams), "gram": self.grams, "n": self.n})
+
+
 def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, list[int]]:
     """Most frequent n-grams of each language, from all rows of ``docs`` that have a ``lang`` and a ``text``.
 
@@ -64,21 +89,16 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, list[int]]
     ship_library(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, GramCounts] = {}
         for batch in batches:
-            by_lang: dict[str, list] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                held = by_lang.setdefault(lang, [])
-                held.append(ngrams(text.as_py()))
-                if sum(map(len, held)) > 3 * _CHUNK:
-                    yield counted(lang, held)
-                    held.clear()
-            for lang, held in by_lang.items():
-                if held:
-                    yield counted(lang, held)
-
-    def counted(lang: str, held: list) -> pa.RecordBatch:
-        grams, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams, "n": n})
+            for lang, text in zip(batch.column("lang"), batch.column("text")):
+                held = totals.setdefault(lang.as_py(), GramCounts())
+                held.add(ngrams(text.as_py()))
+                if len(held.grams) > _MOST_COUNTS:
+                    yield held.rows(lang.as_py())
+                    del totals[lang.as_py()]
+        for lang, held in totals.items():
+            yield held.rows(lang)
 
     counts = (docs.where("lang is not null and text is not null").select("lang", "text")
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))

@@ -43,7 +43,7 @@ _RANDOM = np.random.default_rng(20)
 _TIMES = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _PLUS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
 
-_word_hash = lru_cache(1 << 19)(xxhash.xxh3_64_intdigest)
+_word_hash = lru_cache(1 << 16)(xxhash.xxh3_64_intdigest)
 
 
 def word_runs(text: bytes) -> np.ndarray:
