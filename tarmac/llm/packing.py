@@ -78,7 +78,7 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
     bounds = best_boundaries(steps, counts, tokens, buckets) if histogram else [0]
     held = np.add.reduceat(counts, np.searchsorted(steps, [-1, *bounds[:-1]], "right")) if histogram else [0]
 
-    packed = Bucketizer(splits=[-float("inf"), *[b + 0.5 for b in bounds[:-1]], float("inf")], inputCol="_at",
+    packed = Bucketizer(splits=[-float("inf"), *[b + 0.5 for b in bounds], float("inf")], inputCol="_at",
                         outputCol="_bucket").transform(docs.withColumn("_at", F.col("_length").cast("double")))
     of_bucket = lambda values: F.element_at(F.lit([int(v) for v in values]), F.col("_bucket").cast("int") + 1)
     packed = (packed.withColumn("_padded", of_bucket(bounds).cast("long"))
