@@ -41,9 +41,9 @@ def with_status(df: DataFrame) -> DataFrame:
     })
 
 
-def with_schedule(df: DataFrame) -> DataFrame:
-    """Flight date, clock minutes, hour, time of day, season, weekend flag and directed route."""
-    out = df.withColumns({
+def with_times(df: DataFrame) -> DataFrame:
+    """Flight date and clock times as minutes."""
+    return df.withColumns({
         "flight_date": F.try_make_timestamp_ntz(F.col("YEAR"), F.col("MONTH"), F.col("DAY"),
                                                 F.lit(0), F.lit(0), F.lit(0)).cast("date"),
         "sched_dep_min": fx.hhmm_to_minutes("SCHEDULED_DEPARTURE"),
@@ -51,8 +51,12 @@ def with_schedule(df: DataFrame) -> DataFrame:
         "sched_arr_min": fx.hhmm_to_minutes("SCHEDULED_ARRIVAL"),
         "actual_arr_min": fx.hhmm_to_minutes("ARRIVAL_TIME"),
     })
+
+
+def with_dimensions(df: DataFrame) -> DataFrame:
+    """Scheduled hour, time of day, season, weekend flag and directed route."""
     hour = (F.col("sched_dep_min") / 60).cast("int")
-    return out.withColumns({
+    return df.withColumns({
         "sched_dep_hour": hour,
         "time_of_day": fx.time_of_day(hour),
         "season": fx.season("MONTH"),

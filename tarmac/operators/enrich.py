@@ -33,9 +33,14 @@ def enrich(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns
     return fact.join(d, F.col(fact_key) == F.col("_dim_key"), "left").drop("_dim_key")
 
 
-def enrich_airlines_airports(fact: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Carrier name plus origin and destination airport name, city, state and coordinates."""
-    out = enrich(fact, airlines, "AIRLINE", "IATA_CODE", {"AIRLINE": "airline_name"})
+def enrich_airlines(fact: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Carrier name."""
+    return enrich(fact, airlines, "AIRLINE", "IATA_CODE", {"AIRLINE": "airline_name"})
+
+
+def enrich_airports(fact: DataFrame, airports: DataFrame) -> DataFrame:
+    """Origin and destination airport name, city, state and coordinates."""
+    out = fact
     for role, col in (("origin", "ORIGIN_AIRPORT"), ("dest", "DESTINATION_AIRPORT")):
         out = enrich(out, airports, col, "IATA_CODE", {
             "AIRPORT": f"{role}_name", "CITY": f"{role}_city", "STATE": f"{role}_state",

@@ -59,10 +59,17 @@ def _key_cols(name: str):
     return F.col(k1).cast("string").alias("key1"), (F.col(k2).cast("string") if k2 else F.lit(None).cast("string")).alias("key2")
 
 
+def smoothed_prior(rows: DataFrame) -> DataFrame:
+    """The share of delayed flights over all rows, as the lookup ``prior``."""
+    prior = rows.agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").cast("long").alias("delayed"))
+    return prior.select(F.lit("prior").alias("lookup"), F.lit(None).cast("string").alias("key1"),
+                        F.lit(None).cast("string").alias("key2"), "flights", "delayed",
+                        (F.col("delayed").cast("double") / F.col("flights").cast("double")).alias("rate"))
+
+
 def smoothed_rates(rows: DataFrame, m: int = 100) -> DataFrame:
     """(lookup, key1, key2, flights, delayed, rate) with rate = (delayed + m * prior) / (n + m), plus the prior row."""
-    prior = rows.agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").cast("long").alias("delayed"))
-    prior = prior.withColumn("rate", F.col("delayed").cast("double") / F.col("flights").cast("double"))
+    prior = smoothed_prior(rows)
     parts = []
     for name in LOOKUPS:
         k1, k2 = _key_cols(name)
@@ -75,40 +82,70 @@ def smoothed_rates(rows: DataFrame, m: int = 100) -> DataFrame:
     rates = out.crossJoin(p).withColumn(
         "rate", (F.col("delayed").cast("double") + F.lit(float(m)) * F.col("_prior")) /
         (F.col("flights").cast("double") + F.lit(float(m)))).drop("_prior")
-    prior_row = prior.select(F.lit("prior").alias("lookup"), F.lit(None).cast("string").alias("key1"),
-                             F.lit(None).cast("string").alias("key2"), "flights", "delayed", "rate")
-    return rates.unionByName(prior_row)
+    return rates.unionByName(prior)
+
+
+FOLDS = 5
+
+
+def fold_column() -> Column:
+    """A training row's fold, from its business key; -1 for all other rows."""
+    return F.when(F.col("split") == "train", F.floor(key_uniform(BUSINESS_KEY, 11) * FOLDS).cast("int")).otherwise(F.lit(-1))
+
+
+def rates_by_fold(train: DataFrame, m: int = 100) -> DataFrame:
+    """Smoothed rates of all training rows (fold -1), and for each fold those of the other folds.
+
+    A training row that takes the rates of the other folds never sees its own label in them; with
+    rates of all rows a model learns to trust rare keys that tell it nothing about new flights.
+    """
+    parts = []
+    for name in LOOKUPS:
+        parts.append(train.groupBy(F.lit(name).alias("lookup"), *_key_cols(name), F.col("fold").alias("own"))
+                     .agg(F.count(F.lit(1)).alias("flights"), F.sum("is_delayed").cast("long").alias("delayed")))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    prior = smoothed_prior(train)
+    return (counts.withColumn("fold", F.explode(F.sequence(F.lit(-1), F.lit(FOLDS - 1)))).where("fold != own")
+            .groupBy("lookup", "key1", "key2", "fold").agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"))
+            .join(F.broadcast(prior.select(F.col("rate").alias("_prior"))))
+            .withColumn("rate", (F.col("delayed") + m * F.col("_prior")) / (F.col("flights") + m)).drop("_prior")
+            .unionByName(prior.withColumn("fold", F.lit(-1))))
 
 
 def attach_rates(df: DataFrame, rates: DataFrame, names=tuple(LOOKUPS)) -> DataFrame:
-    """One rate column per lookup; unseen keys take the prior."""
+    """One rate column per lookup, those of the row's ``fold``; unseen keys take the prior."""
     prior = rates.where(F.col("lookup") == "prior").select(F.col("rate").alias("_prior"))
     out = df.crossJoin(F.broadcast(prior))
     for name in names:
         k1, k2 = LOOKUPS[name]
         table = rates.where(F.col("lookup") == name).select(
-            F.col("key1").alias("_k1"), F.col("key2").alias("_k2"), F.col("rate").alias("_r"))
+            F.col("key1").alias("_k1"), F.col("key2").alias("_k2"), F.col("fold").alias("_f"), F.col("rate").alias("_r"))
         table = sized_broadcast(table)
-        cond = F.col(k1).cast("string") == F.col("_k1")
+        cond = (F.col(k1).cast("string") == F.col("_k1")) & (F.col("fold") == F.col("_f"))
         if k2:
             cond = cond & (F.col(k2).cast("string") == F.col("_k2"))
         out = (out.join(table, cond, "left").withColumn(RATE_FEATURES[name], F.coalesce("_r", "_prior"))
-               .drop("_k1", "_k2", "_r"))
+               .drop("_k1", "_k2", "_f", "_r"))
     return out.drop("_prior")
 
 
-def weather_fills(train: DataFrame, columns: list[str] = WEATHER_COLUMNS) -> dict[str, float]:
-    """Training means of the weather columns (0 when a column is all NULL)."""
+# Inputs that can be missing although the flight itself is known.
+FILLED = ["DAY_OF_WEEK", "sched_dep_hour", "DISTANCE", "SCHEDULED_TIME", *WEATHER_COLUMNS]
+
+
+def training_means(train: DataFrame, columns: list[str] = FILLED) -> dict[str, float]:
+    """Training means of the inputs that can be missing (0 when a column is all NULL)."""
     row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in columns}
 
 
 def model_frame(df: DataFrame, fills: dict[str, float], rotation: bool = False) -> DataFrame:
-    """Schedule, weather (filled) and optional rotation features as doubles, ready for assembly."""
+    """Schedule, weather and optional rotation features as doubles, gaps filled, ready for assembly."""
     out = df.withColumns({
-        "weekend": F.col("is_weekend").cast("double"),
-        **{c: F.col(c).cast("double") for c in ["MONTH", "DAY_OF_WEEK", "sched_dep_hour", "DISTANCE"]},
-        "SCHEDULED_TIME": F.coalesce(F.col("SCHEDULED_TIME").cast("double"), F.lit(0.0)),
+        "weekend": F.coalesce(F.col("is_weekend").cast("double"), F.lit(0.0)),
+        "MONTH": F.col("MONTH").cast("double"),
         **{c: F.coalesce(F.col(c).cast("double"), F.lit(v)) for c, v in fills.items()},
         "label": F.col("is_delayed").cast("double"),
     })

@@ -57,7 +57,7 @@ def stage(spark: SparkSession, root: str, name: str, build: Callable[[str], None
 def code_map(spark: SparkSession, root: str) -> DataFrame:
     """Stage: numeric airport code -> letter code, with the match score."""
     def build(path: str) -> None:
-        resolve.recover_codes(read_flights(spark, root)).coalesce(1).write.mode("overwrite").parquet(path)
+        resolve.recover_codes(read_flights(spark, root)).repartition(1).write.mode("overwrite").parquet(path)
     return stage(spark, root, "code_map", build)
 
 
@@ -74,16 +74,33 @@ def repaired_flights(spark: SparkSession, root: str) -> DataFrame:
     return resolve.apply_mapping(read_flights(spark, root), code_map(spark, root))
 
 
+LEDGER = "stage_order int, stage string, row_count bigint, expected_delta bigint"
+
+
+def check_ledger(ledger: list[tuple]) -> None:
+    """Stop at the first step that changed the row count by another number than it should."""
+    for (_, _, before, _), (_, name, after, expected) in zip(ledger, ledger[1:]):
+        if after - before != expected:
+            raise RowContractError(f"{name} changed the row count by {after - before}, not by {expected}")
+
+
+def row_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Rows after each step of the cleaning, counted while the curated table was written."""
+    cleaned_flights(spark, root)
+    return spark.read.parquet(f"{work_dir(spark)}/{_root_id(root)}/cleaned_flights_ledger")
+
+
 def cleaned_flights(spark: SparkSession, root: str, min_agreement: float = 99.0,
-                    strict_agreement: bool = False, strict_dimensions: bool = False) -> DataFrame:
+                    strict_agreement: bool = False, strict_dimensions: bool = True) -> DataFrame:
     """Stage: the curated flight table.
 
     Steps: recover codes and check that more than ``min_agreement`` % of numeric-code rows agree
     with known route distances (``strict_agreement`` stops the build, otherwise a warning is
     issued); repair codes; keep one row per business key; derive status and schedule fields;
     attach carrier and airport attributes.  Written partitioned by ``MONTH``.
-    Contracts: the enrichment joins keep the row count (always enforced); flights without a
-    carrier or airport match are reported, and stop the build with ``strict_dimensions``.
+    Every step must keep the row count, but for deduplication, which must remove exactly the rows
+    that share a key with another; else the build stops.  It also stops at flights without a carrier
+    or airport match, which ``strict_dimensions=False`` only reports.
     """
     def build(path: str) -> None:
         check = resolve.validate_mapping(code_agreement(spark, root), min_agreement).first()
@@ -93,23 +110,37 @@ def cleaned_flights(spark: SparkSession, root: str, min_agreement: float = 99.0,
             if strict_agreement:
                 raise StageCheckError(message)
             warnings.warn(message, StageCheckWarning, stacklevel=2)
-        deduped = clean.dedupe(repaired_flights(spark, root))
-        before, after = Observation("deduped"), Observation("enriched")
-        deduped = deduped.observe(before, F.count(F.lit(1)).alias("rows"))
-        curated = enrich.enrich_airlines_airports(
-            clean.with_schedule(clean.with_status(deduped)),
-            read_table(spark, root, "airlines"), read_table(spark, root, "airports"))
-        curated = curated.observe(after, F.count(F.lit(1)).alias("rows"), *enrich.unmatched_counts(curated))
+        raw, airlines, airports = (read_flights(spark, root), read_table(spark, root, "airlines"),
+                                   read_table(spark, root, "airports"))
+        steps = {
+            "codes_repaired": lambda df: resolve.apply_mapping(df, code_map(spark, root)),
+            "deduplicated": clean.dedupe,
+            "outcomes": clean.with_status,
+            "times": clean.with_times,
+            "dimensions": clean.with_dimensions,
+            "airlines_joined": lambda df: enrich.enrich_airlines(df, airlines),
+            "airports_joined": lambda df: enrich.enrich_airports(df, airports),
+        }
+        counted = {"raw": Observation("raw")}
+        curated = raw.observe(counted["raw"], F.count(F.lit(1)).alias("rows"))
+        for name, step in steps.items():
+            counted[name], curated = Observation(name), step(curated)
+            extra = enrich.unmatched_counts(curated) if name == "airports_joined" else []
+            curated = curated.observe(counted[name], F.count(F.lit(1)).alias("rows"), *extra)
         curated.write.mode("overwrite").partitionBy("MONTH").parquet(path)
-        b, a = before.get, after.get
-        if b["rows"] != a["rows"]:
-            raise RowContractError(f"enrichment changed the row count: {b['rows']} -> {a['rows']}")
+        a = counted["airports_joined"].get
+        rows = {name: seen.get["rows"] for name, seen in counted.items()} | {"stored": spark.read.parquet(path).count()}
+        keys = repaired_flights(spark, root).select(*BUSINESS_KEY).distinct().count()
+        ledger = [(i, name, n, keys - rows["codes_repaired"] if name == "deduplicated" else 0)
+                  for i, (name, n) in enumerate(rows.items(), start=1)]
+        check_ledger(ledger)
+        spark.createDataFrame(ledger, LEDGER).repartition(1).write.mode("overwrite").parquet(f"{path}_ledger")
         unmatched = {k: v for k, v in a.items() if k != "rows" and v}
         if unmatched:
             if strict_dimensions:
                 raise StageCheckError(f"flights without a dimension match: {unmatched}")
             warnings.warn(f"flights without a dimension match: {unmatched}", StageCheckWarning, stacklevel=2)
-    checks = f"{min_agreement}" * strict_agreement + "_dimensions" * strict_dimensions
+    checks = f"{min_agreement}" * strict_agreement + "_lenient" * (not strict_dimensions)
     df = stage(spark, root, "cleaned_flights" + checks, build)
     return df.select(*RAW_FLIGHT_NAMES, *[c for c in df.columns if c not in RAW_FLIGHT_NAMES])
 
@@ -120,13 +151,18 @@ def key_columns() -> list[str]:
 
 
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Stage: the eight reporting marts, each stored as its own small table under one folder."""
+    """Stage: the eight reporting marts, each its own small table; stops when they disagree with the flights."""
     from tarmac.domain import MART_NAMES
     from tarmac.operators import marts as mart_ops
     from tarmac.sources.marts import write_marts
 
     def build(path: str) -> None:
-        write_marts(mart_ops.build_marts(cleaned_flights(spark, root), read_table(spark, root, "airports")), path)
+        fact = cleaned_flights(spark, root)
+        write_marts(mart_ops.build_marts(fact, read_table(spark, root, "airports")), path)
+        written = {name: spark.read.parquet(f"{path}/{name}") for name in MART_NAMES}
+        failed = [r["check"] for r in mart_ops.reconcile(fact, written).where("not passed").collect()]
+        if failed:
+            raise StageCheckError(f"the marts disagree with the flights: {failed}")
     base = stage_path(spark, root, "marts", build)
     return {name: spark.read.parquet(f"{base}/{name}") for name in MART_NAMES}
 

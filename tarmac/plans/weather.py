@@ -21,7 +21,7 @@ def station_map(spark: SparkSession, root: str, top_n: int = 60) -> DataFrame:
     """Stage: one weather station per busiest airport."""
     def build(path: str) -> None:
         wx.resolve_stations(read_table(spark, root, "airports"), read_table(spark, root, "stations"),
-                            pipeline.cleaned_flights(spark, root), top_n).coalesce(1).write.mode("overwrite").parquet(path)
+                            pipeline.cleaned_flights(spark, root), top_n).repartition(1).write.mode("overwrite").parquet(path)
     return pipeline.stage(spark, root, f"station_map_{top_n}", build)
 
 

@@ -15,7 +15,7 @@ def write_marts(marts: dict[str, DataFrame], root: str, files_per_mart: int = 1)
     counts = {}
     for name, df in marts.items():
         obs = Observation(f"mart_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(files_per_mart) \
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(files_per_mart) \
             .write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
         counts[name] = obs.get["rows"]
     return counts

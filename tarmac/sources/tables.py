@@ -87,3 +87,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if expected_rows is not None and written != expected_rows:
         raise RowContractError(f"{label}: expected {expected_rows} rows, wrote {written}")
     return back
+
+
+def write_results(df: DataFrame, path: str) -> None:
+    """Replace the results under ``path``: a Parquet table for jobs, and the same rows as JSON for people."""
+    df.write.mode("overwrite").parquet(f"{path}/table")
+    df.sparkSession.read.parquet(f"{path}/table").repartition(1).write.mode("overwrite") \
+        .option("ignoreNullFields", "false").json(f"{path}/json")
