@@ -15,17 +15,19 @@ Scale design
   airports, not by the number of flights.
 * Candidate pairs that share a distance are produced by an equi-join on distance.  Pairs that
   share none score exactly ``0.4 * volume ratio``; they are never materialised.  For any code the
-  best such partner is its nearest neighbour by volume, found with a sorted window over the code
-  table.  Because a sharing pair always scores above its own volume-only value, taking the best of
-  the shared pairs and the volume-only neighbour gives the exact best partner.
-* Greedy matching runs as rounds of *mutually best* pairs (locally dominant edges).  Under a
+  best such partner is its nearest neighbour by volume.  Because a sharing pair always scores above
+  its own volume-only value, taking the best of the shared pairs and the volume-only neighbour
+  gives the exact best partner.
+* Greedy matching takes *mutually best* pairs (locally dominant edges), round after round.  Under a
   strict total order every such pair is one the sequential greedy accepts, so the rounds reproduce
-  it exactly.  Each round cuts lineage with a reliable checkpoint.
+  it exactly.  All rounds run inside one task, on the code-level tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.session import work_dir
@@ -81,77 +83,54 @@ def sharing_pairs(dist: DataFrame, sig: DataFrame) -> DataFrame:
                                + F.lit(VOLUME_WEIGHT) * volume_ratio(F.col("vu"), F.col("vk"))).alias("score")))
 
 
-def nearest_by_volume(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each seeker (code, volume): the target with the highest volume ratio, ties to the smaller code.
-
-    Returns (seeker, target, score) with score = 0.4 * ratio, the score of a pair sharing no distance.
-    The code tables are bounded by the number of airports, so the two sorted windows are small.
-    """
-    tv = targets.groupBy("volume").agg(F.min("code").alias("tcode"))
-    rows = (seekers.select(F.col("code").alias("seeker"), "volume", F.lit(None).cast("string").alias("tcode"),
-                           F.lit(1).alias("t"))
-            .unionByName(tv.select(F.lit(None).cast("string").alias("seeker"), "volume", "tcode",
-                                   F.lit(0).alias("t"))))
-    tgt = F.when(F.col("t") == 0, F.struct(F.col("volume").alias("v"), F.col("tcode").alias("c")))
-    below = Window.orderBy("volume", "t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    above = Window.orderBy(F.col("volume"), F.col("t").desc()).rowsBetween(Window.currentRow,
-                                                                           Window.unboundedFollowing)
-    near = (rows.select("seeker", "volume", F.last(tgt, ignorenulls=True).over(below).alias("lo"),
-                        F.first(tgt, ignorenulls=True).over(above).alias("hi"))
-            .where(F.col("seeker").isNotNull()))
-    cands = near.select("seeker", F.inline(F.filter(F.array(
-        F.struct(F.col("lo.c").alias("target"), (F.lit(VOLUME_WEIGHT) * volume_ratio(F.col("volume"), F.col("lo.v"))).alias("score")),
-        F.struct(F.col("hi.c").alias("target"), (F.lit(VOLUME_WEIGHT) * volume_ratio(F.col("volume"), F.col("hi.v"))).alias("score")),
-    ), lambda s: s["target"].isNotNull())))
-    return cands
-
-
-def _best(cands: DataFrame, side: str, other: str) -> DataFrame:
-    w = Window.partitionBy(side).orderBy(F.col("score").desc(), F.col(other).asc())
-    return cands.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
 def greedy_match(pairs: DataFrame, unknown: DataFrame, known: DataFrame) -> DataFrame:
     """One-to-one greedy matching by (score desc, u asc, k asc), as rounds of mutually best pairs.
 
     ``pairs`` holds scored sharing pairs (u, k, score); ``unknown``/``known`` hold (code, volume)
-    for every code of each side; a pair not in ``pairs`` scores ``0.4 * volume ratio``.
-
-    Works on code-level tables, bounded by the number of airports, so one partition each.
+    for every code of each side; a pair not in ``pairs`` scores ``0.4 * volume ratio``.  One task
+    matches them all: the tables are bounded by the number of airports.
     """
-    spark = pairs.sparkSession
-    work_dir(spark)
-    pairs, unknown, known = pairs.coalesce(1).checkpoint(), unknown.coalesce(1).checkpoint(), known.coalesce(1).checkpoint()
-    limit = min(unknown.count(), known.count())
-    accepted = spark.createDataFrame([], "u string, k string, score double")
-    taken = 0
-    while taken < limit:
-        rem_u = unknown.join(accepted.select(F.col("u").alias("code")), "code", "left_anti")
-        rem_k = known.join(accepted.select(F.col("k").alias("code")), "code", "left_anti")
-        live = (pairs.join(rem_u.select(F.col("code").alias("u")), "u", "left_semi")
-                .join(rem_k.select(F.col("code").alias("k")), "k", "left_semi"))
-        vu = nearest_by_volume(rem_u, rem_k).select(F.col("seeker").alias("u"), F.col("target").alias("k"), "score")
-        vk = nearest_by_volume(rem_k, rem_u).select(F.col("target").alias("u"), F.col("seeker").alias("k"), "score")
-        best_u = _best(live.unionByName(vu).coalesce(1), "u", "k")
-        best_k = _best(live.unionByName(vk).coalesce(1), "k", "u")
-        chosen = best_u.join(best_k.select("u", "k"), ["u", "k"])
-        accepted = accepted.unionByName(chosen).coalesce(1).checkpoint()
-        now = accepted.count()
-        if now == taken:
-            raise RuntimeError("greedy matching made no progress")
-        taken = now
-    return accepted.select(F.col("u").alias("numeric_code"), F.col("k").alias("iata_code"), "score")
+    def nearest(seekers: pd.DataFrame, targets: pd.DataFrame, names: list[str]) -> list[pd.DataFrame]:
+        """For each seeker the targets next below and above it by volume, the smaller code on equal volume."""
+        targets = targets.sort_values(["volume", "code"]).drop_duplicates("volume")
+        above, found = np.searchsorted(targets["volume"], seekers["volume"]), []
+        for at in (above - 1, above):
+            there = (at >= 0) & (at < len(targets))
+            mine, other = seekers[there], targets.iloc[at[there]]
+            a, b = mine["volume"].to_numpy(), other["volume"].to_numpy()
+            found.append(pd.DataFrame({names[0]: mine["code"].to_numpy(), names[1]: other["code"].to_numpy(),
+                                       "score": VOLUME_WEIGHT * (np.minimum(a, b) / np.maximum(a, b))}))
+        return found
+
+    def match(shared: pd.DataFrame, codes: pd.DataFrame) -> pd.DataFrame:
+        us, ks = codes[codes["unknown"]], codes[~codes["unknown"]]
+        accepted = [shared.iloc[:0]]
+        while len(us) and len(ks):
+            ranked = pd.concat([shared, *nearest(us, ks, ["u", "k"]), *nearest(ks, us, ["k", "u"])]).sort_values(
+                ["score", "u", "k"], ascending=[False, True, True])
+            chosen = ranked.drop_duplicates("u").merge(ranked.drop_duplicates("k"), on=["u", "k", "score"])
+            accepted.append(chosen)
+            us, ks = us[~us["code"].isin(chosen["u"])], ks[~ks["code"].isin(chosen["k"])]
+            shared = shared[~shared["u"].isin(chosen["u"]) & ~shared["k"].isin(chosen["k"])]
+        return pd.concat(accepted).set_axis(["numeric_code", "iata_code", "score"], axis=1)
+
+    codes = unknown.select("code", "volume", F.lit(True).alias("unknown")).union(
+        known.select("code", "volume", F.lit(False)))
+    everything = F.lit(0).alias("all")
+    return pairs.select("u", "k", "score").groupBy(everything).cogroup(codes.groupBy(everything)).applyInPandas(
+        match, "numeric_code string, iata_code string, score double")
 
 
 def recover_codes(flights: DataFrame) -> DataFrame:
     """The numeric-to-letter code map of a raw flight feed: (numeric_code, iata_code, score)."""
+    work_dir(flights.sparkSession)  # points checkpoints to the shared folder
     counts = code_distance_counts(flights).checkpoint()
     dist, sig = signatures(counts)
     sig = sig.checkpoint()
     pairs = sharing_pairs(dist, sig)
     unknown = sig.where(F.col("kind") == "unknown").select("code", "volume")
     known = sig.where(F.col("kind") == "known").select("code", "volume")
-    return greedy_match(pairs, unknown, known).checkpoint()
+    return greedy_match(pairs, unknown, known)
 
 
 def apply_mapping(flights: DataFrame, mapping: DataFrame, columns=("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"),

@@ -149,7 +149,6 @@ def key_columns() -> list[str]:
     return list(BUSINESS_KEY)
 
 
-
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Stage: the eight reporting marts, each its own small table; stops when they disagree with the flights."""
     from tarmac.domain import MART_NAMES
@@ -158,7 +157,9 @@ def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
     def build(path: str) -> None:
         fact = cleaned_flights(spark, root)
-        write_marts(mart_ops.build_marts(fact, read_table(spark, root, "airports")), path)
+        summaries = {name: stage(spark, root, f"flights_{name}", lambda p, df=df: df.write.mode("overwrite").parquet(p))
+                     for name, df in mart_ops.flight_summaries(fact).items()}
+        write_marts(mart_ops.build_marts(summaries, read_table(spark, root, "airports")), path)
         written = {name: spark.read.parquet(f"{path}/{name}") for name in MART_NAMES}
         failed = [r["check"] for r in mart_ops.reconcile(fact, written).where("not passed").collect()]
         if failed:
