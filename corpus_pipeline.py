@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import credentials, language, mixing, near_copies, packing
-from tarmac.llm.common import stored, word_count
+from tarmac.llm.common import stored
 from tarmac.sources.tables import read_table
 
 
@@ -40,8 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every document into a batch of documents of similar length."""
-    return packing.pack_documents(docs, word_count(F.col("text")))
+    """Put every document into a batch of documents with a similar number of tokens."""
+    return packing.pack_texts(docs, docs.columns)
 
 
 STAGES = [

@@ -13,7 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import word_count
+from tarmac.llm.common import stored
+from tarmac.llm.token_files import with_token_counts
 from tarmac.sources.tables import read_table
 
 BUCKETS = 12
@@ -93,7 +94,15 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
         (F.col("_number") % F.col("_fit")).alias("place"))
 
 
+def pack_texts(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """Pack documents by the number of tokens of their ``text``; of their columns, those ``kept`` stay.
+
+    The counts are stored, as packing reads them twice and each text is to be encoded once.
+    """
+    counted = with_token_counts(docs).select("length", *[c for c in kept if c != "length"])
+    return pack_documents(stored(counted, "token-counts"), F.col("length"))
+
+
 def pack_all_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The batch of every document, by its number of words: ``doc_id, length, padded_length, batch, place``."""
-    docs = read_table(spark, root, "documents").select("doc_id", word_count(F.col("text")).alias("words"))
-    return pack_documents(docs, F.col("words")).drop("words")
+    """The batch of every document, by its number of tokens: ``doc_id, length, padded_length, batch, place``."""
+    return pack_texts(read_table(spark, root, "documents").select("doc_id", "text"), ["doc_id"])

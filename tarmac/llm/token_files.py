@@ -80,6 +80,27 @@ def _read(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.frombuffer(f.read(), dtype)
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Add ``length``, the number of token ids of each whole ``text``; a column of this name is replaced.
+
+    No end id is counted.  NULL and blank texts have none.
+    """
+    ship_library(docs.sparkSession)
+    tokenizer_file = tokenizer_file or default_tokenizer()
+
+    def count(texts: pa.Array) -> pa.Array:
+        words = _word_ids(tokenizer_file)
+        return pa.array([len(words.encode(t.as_py())) // words.dtype.itemsize for t in texts], pa.int64())
+
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.withColumn("length", F.arrow_udf(count, "long")(text))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode all texts and write them to ``folder`` in ascending doc_id order.
 
@@ -150,6 +171,6 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
     """Write all documents as token-id files to the work folder, and list them as read from there."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer_file = tokenizer_file or default_tokenizer()
     folder = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
     return read_token_files(write_token_files(read_table(spark, root, "documents"), folder, tokenizer_file, end_id), folder)

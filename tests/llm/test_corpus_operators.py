@@ -150,6 +150,15 @@ def test_packing_boundaries_are_optimal_and_batches_fit(spark):
         assert len(own) == 1 or len(own) * own[0]["padded_length"] <= 100
 
 
+def test_packing_counts_the_tokens_of_whole_texts(spark, odd, tmp_path):
+    import corpus_pipeline
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = sorted((i, len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in ODD)
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (packing.pack_all_documents(spark, str(tmp_path)), corpus_pipeline.pack_batches(spark, odd, str(tmp_path))):
+        assert sorted((r["doc_id"], r["length"]) for r in packed.collect()) == want
+
+
 @pytest.mark.parametrize("block_runs", [1_000_000, 400])
 def test_copy_groups_equal_brute_force(spark, monkeypatch, block_runs):
     monkeypatch.setattr(near_copies, "BLOCK_RUNS", block_runs)
