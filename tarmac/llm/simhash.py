@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import words
 
 BITS = 128
+#: Bits in which near copies may differ.  Of text pairs that share three quarters of their five-word runs, 98 %
+#: lie within it, as do nearly all texts with 2 % of their words changed; unrelated texts start at about 40.
+RADIUS = 23
+#: Changed bits up to which a block of a fingerprint is still found.
+FLIPS = 2
 #: Votes are summed 32 bits apart, two sums in a long: room for 4 billion terms in a document.
 _LANE = 0x0000000100000001
 
 
+def _digits(half: Column) -> Column:
+    """64 bits as 16 lowercase hex digits."""
+    return F.lpad(F.lower(F.hex(half)), 16, "0")
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One fingerprint per row of ``texts``: the ``keys`` and ``fingerprint``, 32 lowercase hex digits.
 
@@ -44,7 +54,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
         return F.shiftleft((ones * 2 > F.col("_n")).cast("long"), bit)
 
     def half_of(half: str) -> Column:
-        return F.lpad(F.lower(F.hex(reduce(Column.bitwiseOR, [bit_of(half, b) for b in range(64)]))), 16, "0")
+        return _digits(reduce(Column.bitwiseOR, [bit_of(half, b) for b in range(64)]))
 
     return votes.select(*keys, F.coalesce(F.concat(half_of("_high"), half_of("_low")), F.lit("0" * 32))
                         .alias("fingerprint"))
@@ -66,28 +76,43 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / float(BITS)
 
 
-def near_fingerprints(queries: DataFrame, all_of_them: DataFrame, radius: int = 4, kept: int = 2) -> DataFrame:
+def near_fingerprints(queries: DataFrame, all_of_them: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All fingerprints within ``radius`` bits of each query fingerprint, itself included.
 
     Both tables have a column ``fingerprint``; equal ones count once and NULL is left out.  Returns
     ``query, fingerprint, bits``.
 
-    The 128 bits are cut into ``radius + kept`` blocks.  ``radius`` changed bits leave at least
-    ``kept`` blocks untouched, so there is one table for each choice of ``kept`` blocks, keyed by
-    their bits, and every match shares its key in at least one table.  More ``kept`` blocks make
-    longer keys, which keeps the tables selective for more documents.
+    The 128 bits are cut into so many blocks that ``radius`` changed bits leave at least one block with
+    no more than ``FLIPS`` of them.  Every fingerprint is filed under each of its blocks; a query looks
+    under each of its own and all that differ from it in up to ``FLIPS`` bits.  So no match is missed,
+    and the keys stay long enough to tell most others apart.  A match counts in its first such block
+    only.  It is best to have the smaller table as ``queries``, as each of its rows has many keys.
     """
-    blocks = radius + kept
-    edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        bits = F.concat(*[F.lpad(F.conv(F.substring("fingerprint", at, 8), 16, 2), 32, "0") for at in (1, 9, 17, 25)])
-        part = [F.substring(F.col("_bits"), a + 1, b - a) for a, b in zip(edges, edges[1:])]
-        tables = [F.xxhash64(F.lit(n), *[part[i] for i in chosen])
-                  for n, chosen in enumerate(combinations(range(blocks), kept))]
-        return (df.where("fingerprint is not null").select("fingerprint").distinct().withColumn("_bits", bits)
-                .select(F.col("fingerprint").alias(name), F.explode(F.array(*tables)).alias("_key")))
-
-    found = keyed(queries, "query").join(keyed(all_of_them, "fingerprint"), "_key")
-    return (found.withColumn("bits", distance(F.col("query"), F.col("fingerprint"))).where(F.col("bits") <= radius)
-            .select("query", "fingerprint", "bits").distinct())
+    in_half = max(2, -(-(radius + 1) // (2 * (FLIPS + 1))))
+    edges = [round(i * 64 / in_half) for i in range(in_half + 1)]
+    blocks = [(half, a, b - a) for half in (0, 1) for a, b in zip(edges, edges[1:])]
+
+    def bits_of(halves: list[Column], block: tuple[int, int, int]) -> Column:
+        half, start, width = block
+        return F.shiftrightunsigned(halves[half], start).bitwiseAND(F.lit((1 << width) - 1))
+
+    def keyed(df: DataFrame, name: str, flips: int) -> DataFrame:
+        halves = [F.col(f"{name}0"), F.col(f"{name}1")]
+
+        def keys(n: int, block: tuple[int, int, int]) -> Column:
+            changes = [sum(1 << bit for bit in chosen) for k in range(flips + 1) for chosen in combinations(range(block[2]), k)]
+            own = bits_of(halves, block)
+            return F.transform(F.lit(changes).cast("array<long>"),
+                               lambda change: F.shiftleft(own.bitwiseXOR(change), 8).bitwiseOR(F.lit(n)))
+
+        return (df.where("fingerprint is not null").select("fingerprint").distinct()
+                .select(_half(F.col("fingerprint"), 1).alias(f"{name}0"), _half(F.col("fingerprint"), 17).alias(f"{name}1"))
+                .select(*halves, F.explode(F.flatten(F.array(*[keys(n, block) for n, block in enumerate(blocks)]))).alias("_key")))
+
+    changed = [F.col(f"query{half}").bitwiseXOR(F.col(f"other{half}")) for half in (0, 1)]
+    bits = F.bit_count(changed[0]) + F.bit_count(changed[1])
+    first = F.coalesce(*[F.when(F.bit_count(bits_of(changed, block)) <= FLIPS, n) for n, block in enumerate(blocks)])
+    found = keyed(queries, "query", FLIPS).join(keyed(all_of_them, "other", 0), "_key").where(
+        (bits <= radius) & (first == F.col("_key").bitwiseAND(F.lit(255))))
+    return found.select(F.concat(_digits(F.col("query0")), _digits(F.col("query1"))).alias("query"),
+                        F.concat(_digits(F.col("other0")), _digits(F.col("other1"))).alias("fingerprint"), bits.alias("bits"))

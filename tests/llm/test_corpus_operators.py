@@ -62,10 +62,27 @@ def test_fingerprints_and_their_search(spark):
     values = {int(r["fingerprint"], 16) for r in prints.collect()}
     flipped = [f"{v ^ (1 << 3) ^ (1 << 70) ^ (1 << 127):032x}" for v in values]
     queries = spark.createDataFrame([(x,) for x in flipped], "fingerprint string")
-    found = {(r["query"], r["fingerprint"], r["bits"]) for r in simhash.near_fingerprints(queries, prints).collect()}
-    want = {(q, f"{v:032x}", (int(q, 16) ^ v).bit_count()) for q in flipped for v in values
-            if (int(q, 16) ^ v).bit_count() <= 4}
-    assert found == want and len(want) >= len(values)
+    for radius in (4, simhash.RADIUS):
+        found = sorted((r["query"], r["fingerprint"], r["bits"]) for r in simhash.near_fingerprints(queries, prints, radius).collect())
+        want = sorted((q, f"{v:032x}", (int(q, 16) ^ v).bit_count()) for q in flipped for v in values
+                      if (int(q, 16) ^ v).bit_count() <= radius)
+        assert found == want and len(want) >= len(values)
+
+
+def test_fingerprints_find_edited_texts(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(100):  # made-up texts of 300 words, and copies with 1 % of the words changed
+        words = [f"w{rng.randrange(3000)}" for _ in range(300)]
+        rows.append((i, " ".join(words)))
+        for at in rng.sample(range(300), 3):
+            words[at] = "changed"
+        rows.append((1000 + i, " ".join(words)))
+    prints = simhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).cache()
+    of = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
+    found = {(r["query"], r["fingerprint"]) for r in simhash.near_fingerprints(
+        prints.where("doc_id >= 1000"), prints.where("doc_id < 1000")).collect()}
+    assert found == {(of[1000 + i], of[i]) for i in range(100)}
 
 
 def test_chat_round_trip_and_rewriting_template(spark):
