@@ -29,7 +29,7 @@ _ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
 _HEX = r"[0-9a-f]{24,}"
 #: Weak candidates: 40 characters as in secret keys; addresses with a scheme or a port; user names.
-_SECRET = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+_SECRET = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 _ENDPOINT = r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]+(?::[0-9]{2,5})?|(?<![@\w.-])[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b"
 _USER = r"""\b(?i:user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)"""
 _PATTERNS = {kind: re.compile(p, re.ASCII) for kind, p in

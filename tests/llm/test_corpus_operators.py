@@ -207,6 +207,15 @@ def test_weak_parts_need_a_partner(spark):
     assert docs.select(credentials.redact(F.col("text"), F.concat("plain", "linked"))).first()[0] == "id [SECRET] then [SECRET]"
 
 
+def test_secret_keys_in_env_files(spark):
+    # Made-up credentials.
+    key, secret = "AKIA" + "Q" * 16, "xY9+" * 10
+    text = f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={secret}\nREGION=north\n"
+    found = credentials.find_credentials(spark.createDataFrame([(1, text), (2, f"KEY={secret}")], "doc_id long, text string"))
+    got = [r[0] for r in found.orderBy("doc_id").select(credentials.redact(F.col("text"), F.concat("plain", "linked"))).collect()]
+    assert got == ["AWS_ACCESS_KEY_ID=[SECRET]\nAWS_SECRET_ACCESS_KEY=[SECRET]\nREGION=north\n", f"KEY={secret}"]
+
+
 def test_quality_rules_find_the_pattern(spark):
     # Made-up labels: texts full of symbols are bad.
     rng = random.Random(2)
