@@ -25,17 +25,20 @@ EXACT_UP_TO = 256
 SECTION = 20_000
 
 
-def _step(length: Column) -> Column:
-    """The length up to which documents of about this length are padded at least."""
+def _step(length: Column, token_budget: int) -> Column:
+    """The length up to which documents of about this length are padded at least; within the budget if they are."""
     grain = F.greatest(F.lit(1), F.shiftright(F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1))))).cast("long"), 7))
-    return F.when(length <= EXACT_UP_TO, length).otherwise(F.ceil(length / grain) * grain).cast("long")
+    step = F.when(length <= EXACT_UP_TO, length).otherwise(F.ceil(length / grain) * grain).cast("long")
+    return F.when(length <= token_budget, F.least(step, F.lit(token_budget))).otherwise(step).cast("long")
 
 
-def best_boundaries(lengths: np.ndarray, documents: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
+def best_boundaries(lengths: np.ndarray, documents: np.ndarray, tokens: np.ndarray, buckets: int,
+                    token_budget: int) -> list[int]:
     """Upper bounds of the buckets that need the least padding.
 
     ``lengths`` are the distinct lengths in ascending order, with the number of ``documents`` and of
-    their ``tokens``.  ``cost[j]`` is the least padding of all lengths before the j-th.
+    their ``tokens``.  No bucket holds lengths on both sides of ``token_budget``, even if that takes a
+    second bucket where one was asked for.  ``cost[j]`` is the least padding of all lengths before the j-th.
     """
     n = len(lengths)
     docs_before = np.concatenate([[0], np.cumsum(documents)])
@@ -43,11 +46,14 @@ def best_boundaries(lengths: np.ndarray, documents: np.ndarray, tokens: np.ndarr
     cost = np.full(n + 1, np.inf)
     cost[0] = 0
     cuts = []
-    for _ in range(min(buckets, n)):
+    within = int(np.searchsorted(lengths, token_budget, "right"))
+    for _ in range(min(max(buckets, 2 if 0 < within < n else 1), n)):
         new, cut = np.full(n + 1, np.inf), np.zeros(n + 1, int)
         for j in range(1, n + 1):  # one bucket holds the lengths i to j - 1, for the best i
             padding = (docs_before[j] - docs_before[:j]) * lengths[j - 1] - (tokens_before[j] - tokens_before[:j])
             total = cost[:j] + padding
+            if j > within:
+                total[:within] = np.inf
             cut[j] = np.argmin(total)
             new[j] = total[cut[j]]
         cost = new
@@ -73,10 +79,10 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
     """
     added = ["length", "padded_length", "batch", "place"]
     docs = docs.withColumn("_length", F.coalesce(length, F.lit(0)).cast("long")).drop(*added)
-    histogram = sorted(docs.groupBy(_step(F.col("_length")).alias("step")).agg(
+    histogram = sorted(docs.groupBy(_step(F.col("_length"), token_budget).alias("step")).agg(
         F.count("*").alias("documents"), F.sum("_length").alias("tokens")).collect())
     steps, counts, tokens = (np.array([r[k] for r in histogram], np.int64) for k in range(3))
-    bounds = best_boundaries(steps, counts, tokens, buckets) if histogram else [0]
+    bounds = best_boundaries(steps, counts, tokens, buckets, token_budget) if histogram else [0]
     held = np.add.reduceat(counts, np.searchsorted(steps, [-1, *bounds[:-1]], "right")) if histogram else [0]
 
     packed = Bucketizer(splits=[-float("inf"), *[b + 0.5 for b in bounds], float("inf")], inputCol="_at",

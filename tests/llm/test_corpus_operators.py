@@ -167,6 +167,15 @@ def test_packing_boundaries_are_optimal_and_batches_fit(spark):
         assert len(own) == 1 or len(own) * own[0]["padded_length"] <= 100
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 3])
+def test_only_longer_documents_are_padded_beyond_the_budget(spark, buckets):
+    lengths = [10] * 50 + [700] * 50 + [990, 999, 1001, 1001, 1002, 1300]
+    docs = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, n int")
+    got = packing.pack_documents(docs, F.col("n"), buckets, token_budget=1001).collect()
+    assert len(got) == len(lengths) and all(r["length"] <= r["padded_length"] for r in got)
+    assert {r["length"] for r in got if r["padded_length"] > 1001} == {1002, 1300}
+
+
 def test_packing_counts_the_tokens_of_whole_texts(spark, odd, tmp_path):
     import corpus_pipeline
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
