@@ -7,7 +7,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import credentials, language, mixing, near_copies, packing
@@ -22,9 +22,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies."""
-    copies = near_copies.copy_groups(docs).where("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of copies; one without an id only if none has any.
+
+    Rows are compared under a temporary id made of their id and text, as ids can be missing or repeated.
+    Of rows that share both, one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_copies.copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).distinct(), "_row"), "copies")
+    first = groups.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(first, "component_id").where("rank != first").select("_row")
+    same = Window.partitionBy("_row").orderBy(*[c for c in docs.columns if c != "text"])
+    return (rows.join(copies, "_row", "left_anti").withColumn("_number", F.row_number().over(same))
+            .where("_number = 1").select(docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -176,6 +176,16 @@ def test_only_longer_documents_are_padded_beyond_the_budget(spark, buckets):
     assert {r["length"] for r in got if r["padded_length"] > 1001} == {1002, 1300}
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    import corpus_pipeline
+    # Made-up documents: repeated ids with equal and with other texts, and rows without an id.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, d), (None, d), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(1, a), (2, b), (None, c), (3, d)]
+
+
 def test_packing_counts_the_tokens_of_whole_texts(spark, odd, tmp_path):
     import corpus_pipeline
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
