@@ -3,6 +3,8 @@
 Every module holds one operator and its job: ``mixing`` (source weights), ``simhash`` (document
 fingerprints), ``chat`` (chat formatting), ``token_files`` (token-id files), ``top_products`` (exact
 top-k search), ``language`` (language identification), ``packing`` (length buckets), ``near_copies``
-(near-duplicate removal), ``credentials`` (secret scans) and ``quality`` (quality classifier).
+(near-duplicate removal), ``credentials`` (secret scans), ``quality`` (quality classifier),
+``repeated_lines`` (line removal), ``source_audit`` (how far sources differ) and ``ranked_search`` (exact
+lexical search).
 Operators take and return DataFrames; jobs take ``(spark, data_folder)``.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import string
 import tempfile
 import uuid
 from pathlib import Path
@@ -39,6 +40,21 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z in lower case and all other characters as they are."""
+    plain = F.octet_length(text) == F.char_length(text)  # lower() changes nothing else there, and is fast
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def term_table(characters: str) -> bytes:
+    """For ``bytes.translate``: UTF-8 text in which only terms are left, to be had by ``split``.
+
+    Terms are runs of the ASCII ``characters`` and of all others beyond ASCII; A-Z turns into lower case.
+    """
+    kept = characters.encode()
+    return bytes(b if b > 127 else ord(chr(b).lower()) if b in kept else 32 for b in range(256))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
