@@ -129,8 +129,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
 
 
 def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as :func:`mix_sources` decided."""
-    chosen = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies")
+    """The documents of a mix, each as often as :func:`mix_sources` decided.
+
+    The decisions grow with the documents, so they are never broadcast: each text moves once, to meet its own.
+    """
+    chosen = mix.where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").hint("merge")
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")).join(
         chosen, F.col("_doc.doc_id").eqNullSafe(F.col("_id")) & F.col("_doc.source").eqNullSafe(F.col("_source")))
     return joined.select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")

@@ -184,7 +184,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
             table.column("doc_id").to_numpy(), sets_here, 0 if low == high else first)
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    candidates = texts.join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    # Clusters grow with the documents, so they are never broadcast.
+    candidates = texts.join(clusters.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     full = stored(candidates.mapInArrow(runs_of, "doc_id long, runs binary"), "full-sets")
     links = (placed.join(full, "doc_id").select("component", "x", "pair.low", "pair.high", "doc_id", "runs")
              .groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))

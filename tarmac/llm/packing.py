@@ -8,12 +8,15 @@ fit into its token budget.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored
+from tarmac.llm.common import ship_library, stored
 from tarmac.llm.token_files import with_token_counts
 from tarmac.sources.tables import read_table
 
@@ -21,7 +24,7 @@ BUCKETS = 12
 TOKEN_BUDGET = 16_384
 #: Lengths up to this count one by one; above, in steps of this share, so the histogram stays small.
 EXACT_UP_TO = 256
-#: Documents of a bucket that are numbered together.
+#: Documents that are numbered together, at least.
 SECTION = 20_000
 
 
@@ -73,31 +76,38 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
     itself: it forms a batch of its own and is never cut.  ``place`` counts from 0 within a batch.
     Repeated documents are packed one by one.  A NULL length counts as 0.  An empty table gives none.
 
-    The driver sees the histogram only, of a few hundred steps per doubling at most.  Buckets are
-    numbered in sections of about ``SECTION`` documents, each of which may end in one batch that
-    isn't full, so a bucket that holds most documents is still many tasks' work.
+    The driver sees the histogram only, of a few hundred steps per doubling at most.  Documents are numbered where
+    they are, without a shuffle, in sections of ``SECTION`` or more.  Each section may end in one batch per bucket
+    that isn't full.
     """
+    ship_library(docs.sparkSession)
     added = ["length", "padded_length", "batch", "place"]
     docs = docs.withColumn("_length", F.coalesce(length, F.lit(0)).cast("long")).drop(*added)
     histogram = sorted(docs.groupBy(_step(F.col("_length"), token_budget).alias("step")).agg(
         F.count("*").alias("documents"), F.sum("_length").alias("tokens")).collect())
     steps, counts, tokens = (np.array([r[k] for r in histogram], np.int64) for k in range(3))
-    bounds = best_boundaries(steps, counts, tokens, buckets, token_budget) if histogram else [0]
-    held = np.add.reduceat(counts, np.searchsorted(steps, [-1, *bounds[:-1]], "right")) if histogram else [0]
-
-    packed = Bucketizer(splits=[-float("inf"), *[b + 0.5 for b in bounds], float("inf")], inputCol="_at",
-                        outputCol="_bucket").transform(docs.withColumn("_at", F.col("_length").cast("double")))
-    of_bucket = lambda values: F.element_at(F.lit([int(v) for v in values]), F.col("_bucket").cast("int") + 1)
-    packed = (packed.withColumn("_padded", of_bucket(bounds).cast("long"))
-              .withColumn("_section", F.pmod(F.xxhash64("doc_id"), of_bucket([-(-h // SECTION) or 1 for h in held]))))
-    number = F.row_number().over(Window.partitionBy("_bucket", "_section").orderBy("_length", "doc_id")) - 1
-    fit = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest("_padded", F.lit(1)))).cast("int")
-    packed = packed.withColumn("_number", number).withColumn("_fit", fit)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "_length"]
-    return packed.select(
-        *kept, F.col("_length").alias("length"), F.col("_padded").alias("padded_length"),
-        F.format_string("%d-%d-%d", F.col("_padded"), F.col("_section"), F.floor(F.col("_number") / F.col("_fit"))).alias("batch"),
-        (F.col("_number") % F.col("_fit")).alias("place"))
+    bounds = np.array(best_boundaries(steps, counts, tokens, buckets, token_budget) if histogram else [0])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        section, numbered = TaskContext.get().partitionId(), np.zeros(len(bounds), np.int64)
+        for batch in batches:
+            lengths = batch.column("_length").to_numpy()
+            bucket = np.searchsorted(bounds, lengths)
+            number = np.empty(len(bucket), np.int64)
+            for b in np.unique(bucket):
+                own = np.flatnonzero(bucket == b)
+                number[own] = numbered[b] + np.arange(len(own))
+                numbered[b] += len(own)
+            fit = np.maximum(1, token_budget // np.maximum(bounds[bucket], 1))
+            names = [f"{padded}-{section}-{n}" for padded, n in zip(bounds[bucket], number // fit)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in kept), pa.array(lengths), pa.array(bounds[bucket]), pa.array(names, pa.string()),
+                 pa.array((number % fit).astype(np.int32))], names=[*kept, *added])
+
+    kept = [c for c in docs.columns if c != "_length"]
+    fields = docs.select(*[F.col(f"`{c}`") for c in kept], F.lit(0).cast("long").alias("length"), F.lit(0).cast("long").alias("padded_length"),
+                         F.lit("").alias("batch"), F.lit(0).alias("place")).schema
+    return docs.coalesce(max(1, int(counts.sum()) // SECTION)).mapInArrow(pack, fields)
 
 
 def pack_texts(docs: DataFrame, kept: list[str]) -> DataFrame:
