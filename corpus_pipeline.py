@@ -7,7 +7,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import credentials, language, mixing, near_copies, packing
@@ -33,9 +33,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).distinct(), "_row"), "copies")
     first = groups.groupBy("component_id").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = groups.join(first, "component_id").where("rank != first").select("_row")
-    same = Window.partitionBy("_row").orderBy(*[c for c in docs.columns if c != "text"])
-    return (rows.join(copies, "_row", "left_anti").withColumn("_number", F.row_number().over(same))
-            .where("_number = 1").select(docs.columns))
+    # Of equal rows the first by its other columns stays; both steps meet the texts under the same key, so they move once.
+    kept = rows.join(copies.hint("merge"), "_row", "left_anti").groupBy("_row").agg(
+        F.min(F.struct(*[c for c in docs.columns if c != "text"])).alias("first"), F.any_value("text").alias("text"))
+    return kept.select("first.*", "text").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
