@@ -288,13 +288,9 @@ def ordered_trend_and_distribution(trends: DataFrame, distribution: DataFrame, d
     return trend.unionByName(dist)
 
 
-def geo_points(airport_mart: DataFrame, clusters: DataFrame | None = None, clustered_only: bool = False) -> DataFrame:
-    df = airport_mart
-    if clusters is not None:
-        df = df.join(clusters.select("airport_code", "cluster_id", "cluster_label"), "airport_code", "left")
-    else:
-        df = df.withColumn("cluster_id", F.lit(None).cast("int")).withColumn("cluster_label", F.lit(None).cast("string"))
-    df = df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def geo_points(airport_mart: DataFrame, clustered_only: bool = False) -> DataFrame:
+    """Airports with coordinates, from a mart that has cluster columns."""
+    df = airport_mart.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     if clustered_only:
         df = df.where(F.col("cluster_id").isNotNull())
     return df.select("airport_code", "airport_name", "lat", "lon", "total_flights", "delay_rate", "cluster_label")

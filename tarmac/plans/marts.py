@@ -196,8 +196,8 @@ def export_mart_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The stored marts with their row and column counts."""
-    return mart_io.discover_marts(spark, pipeline.mart_root(spark, root), MART_NAMES)
+    """The stored marts with their row and column counts, as they were built."""
+    return mart_io.discover_marts(spark, pipeline.mart_root(spark, root), MART_NAMES, pipeline.BUILT)
 
 
 # --- report queries ---------------------------------------------------------------------------

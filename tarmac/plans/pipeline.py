@@ -21,8 +21,11 @@ from tarmac.domain import BUSINESS_KEY, RAW_FLIGHT_NAMES
 from tarmac.operators import clean, enrich, resolve
 from tarmac.session import work_dir
 from tarmac.sources.tables import RowContractError, read_flights, read_table
+from tarmac.sources.versions import read_version
 
 _STAGES: dict[tuple[str, str, str], str] = {}
+#: Version in which the mart build leaves its tables.
+BUILT = 1
 
 
 class StageCheckError(AssertionError):
@@ -150,7 +153,10 @@ def key_columns() -> list[str]:
 
 
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Stage: the eight reporting marts, each its own small table; stops when they disagree with the flights."""
+    """Stage: the eight reporting marts, each its own small table; stops when they disagree with the flights.
+
+    They come as they were built, without columns that later versions may have got.
+    """
     from tarmac.domain import MART_NAMES
     from tarmac.operators import marts as mart_ops
     from tarmac.sources.marts import write_marts
@@ -160,12 +166,12 @@ def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         summaries = {name: stage(spark, root, f"flights_{name}", lambda p, df=df: df.write.mode("overwrite").parquet(p))
                      for name, df in mart_ops.flight_summaries(fact).items()}
         write_marts(mart_ops.build_marts(summaries, read_table(spark, root, "airports")), path)
-        written = {name: spark.read.parquet(f"{path}/{name}") for name in MART_NAMES}
+        written = {name: read_version(spark, f"{path}/{name}", BUILT) for name in MART_NAMES}
         failed = [r["check"] for r in mart_ops.reconcile(fact, written).where("not passed").collect()]
         if failed:
             raise StageCheckError(f"the marts disagree with the flights: {failed}")
     base = stage_path(spark, root, "marts", build)
-    return {name: spark.read.parquet(f"{base}/{name}") for name in MART_NAMES}
+    return {name: read_version(spark, f"{base}/{name}", BUILT) for name in MART_NAMES}
 
 
 def mart_root(spark: SparkSession, root: str) -> str:

@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
-from pyspark.errors import AnalysisException
 
 from tarmac.sources.tables import RowContractError
+from tarmac.sources.versions import NoSuchVersionError, read_version, replace_table
 
 
 def write_marts(marts: dict[str, DataFrame], root: str, files_per_mart: int = 1) -> dict[str, int]:
-    """Write each mart as ``root/<name>`` (few files: marts are small); return row counts."""
+    """Make each mart the new version of the table ``root/<name>`` (few files: marts are small); return row counts."""
     counts = {}
     for name, df in marts.items():
         obs = Observation(f"mart_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(files_per_mart) \
-            .write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
+        replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(files_per_mart), f"{root.rstrip('/')}/{name}")
         counts[name] = obs.get["rows"]
     return counts
 
 
-def discover_marts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """(mart, rows, columns) for every named mart stored under ``root``; missing marts have no row."""
+def discover_marts(spark: SparkSession, root: str, names: list[str], version: int | None = None) -> DataFrame:
+    """(mart, rows, columns) for every named mart stored under ``root``; missing marts have no row.
+
+    Marts are counted as they are now, or as they were in an earlier version.
+    """
     rows = []
     for name in names:
         try:
-            df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-        except AnalysisException:
+            df = read_version(spark, f"{root.rstrip('/')}/{name}", version)
+        except NoSuchVersionError:
             continue
         rows.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("mart"), "rows", F.lit(len(df.columns)).alias("columns")))

@@ -11,7 +11,8 @@ import pytest
 
 from tarmac.session import build_session
 
-TABLES = ["flights", "airlines", "airports", "stations", "observations", "flight_events", "scenarios"]
+TABLES = ["flights", "airlines", "airports", "airport_zones", "stations", "observations", "flight_events", "scenarios", "movements",
+          "corrections"]
 
 
 def data_root(scale: str) -> str:
