@@ -79,3 +79,16 @@ def weekday_label(day_of_week: Column | str) -> Column:
     for k, label in names.items():
         expr = F.when(d == k, label) if expr is None else expr.when(d == k, label)
     return expr.otherwise("7 Sun")
+
+
+#: Zones in which airports may lie; others are treated as unknown.
+TIME_ZONES = ["America/New_York", "America/Chicago", "America/Denver", "America/Phoenix", "America/Los_Angeles"]
+
+
+def local_to_utc(date: str, minutes: str, zone: Column) -> Column:
+    """The moment of a local date and clock minutes in a time zone; NULL if the zone is none of ``TIME_ZONES``.
+
+    Of a clock hour that comes twice it is the first pass; one that is skipped counts by the offset before it.
+    """
+    local = F.timestamp_seconds(F.unix_date(F.col(date)).cast("long") * 86400 + F.col(minutes) * 60)
+    return F.when(zone.isin(TIME_ZONES), F.to_utc_timestamp(local, F.when(zone.isin(TIME_ZONES), zone).otherwise("UTC")))

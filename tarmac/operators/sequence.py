@@ -97,3 +97,29 @@ def rate_by_position(rot: DataFrame, max_leg: int = 8) -> DataFrame:
                  F.sum("ARRIVAL_DELAY").alias("_s"), F.count("ARRIVAL_DELAY").alias("_n"))
             .select("leg_number", "flights", pct("_d", "_l").alias("delay_rate_pct"),
                     round_ratio("_s", "_n").alias("avg_arr_delay")))
+
+
+def missed_connections(flights: DataFrame, least: int = 45, most: int = 180, needed: int = 30) -> DataFrame:
+    """Connections per airport and carrier, and those missed: ``airport_code, airline_code, connections, missed, missed_pct``.
+
+    A connection is a flight that leaves ``least`` to ``most`` minutes after another of its carrier is due to arrive,
+    and doesn't go back to where that one came from.  It is missed if either isn't completed or if fewer than
+    ``needed`` minutes remain between them.  Flights meet by spans of ``most`` minutes, so a hub is many small keys,
+    and connections are counted where they are found.
+    """
+    span = lambda minute: F.floor(minute / most)
+    minute = lambda moment: F.unix_seconds(moment) / 60
+    known = flights.where("dep_utc is not null and arr_utc is not null").withColumn("flown", F.col("status") == "completed")
+    first = known.select(
+        F.col("DESTINATION_AIRPORT").alias("airport_code"), F.col("AIRLINE").alias("airline_code"), F.col("ORIGIN_AIRPORT").alias("came_from"),
+        minute("arr_utc").alias("due"), (minute("arr_utc") + F.coalesce("ARRIVAL_DELAY", F.lit(0))).alias("there"), F.col("flown").alias("came"))
+    first = first.withColumn("span", F.explode(F.array(span(F.col("due")), span(F.col("due")) + 1)))
+    then = known.select(
+        F.col("ORIGIN_AIRPORT").alias("airport_code"), F.col("AIRLINE").alias("airline_code"), F.col("DESTINATION_AIRPORT").alias("goes_to"),
+        minute("dep_utc").alias("leaves"), (minute("dep_utc") + F.coalesce("DEPARTURE_DELAY", F.lit(0))).alias("gone"), F.col("flown").alias("went"))
+    found = first.join(then.withColumn("span", span(F.col("leaves"))), ["airport_code", "airline_code", "span"]).where(
+        (F.col("leaves") - F.col("due")).between(least, most) & (F.col("goes_to") != F.col("came_from")))
+    missed = ~F.col("came") | ~F.col("went") | (F.col("gone") - F.col("there") < needed)
+    return found.groupBy("airport_code", "airline_code").agg(
+        F.count("*").alias("connections"), F.count_if(missed).alias("missed")).withColumn(
+        "missed_pct", 100 * F.col("missed") / F.col("connections"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.domain import BUSINESS_KEY, WEATHER_COLUMNS, WEATHER_FLAGS
 from tarmac.functions.numeric import sql_pct, sql_ratio
 from tarmac.functions.text import WEATHER_PATTERNS
-from tarmac.operators import quality
+from tarmac.operators import quality, sequence
 from tarmac.operators import weather as wx
 from tarmac.plans import pipeline
 from tarmac.plans.cleaning import with_cleaned
@@ -166,6 +166,22 @@ def enrich_flights_weather(spark: SparkSession, root: str) -> DataFrame:
 ENRICH_FLIGHTS_WEATHER_SQL = with_weather(f"SELECT {_KEY}, {', '.join(WEATHER_COLUMNS)} FROM wflights")
 
 
+def trip_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight's scheduled times in UTC, and the latest weather report before them at both ends of the trip."""
+    flights = pipeline.cleaned_flights(spark, root).select(
+        *BUSINESS_KEY, "DESTINATION_AIRPORT", "flight_date", "sched_dep_min", "SCHEDULED_TIME")
+    trips = wx.with_trip_times(flights, read_table(spark, root, "airport_zones"))
+    for airport, at, prefix in (("ORIGIN_AIRPORT", "dep_utc", "origin"), ("DESTINATION_AIRPORT", "arr_utc", "dest")):
+        trips = wx.latest_reports(trips, parsed_reports(spark, root), station_map(spark, root), airport, at, prefix)
+    return trips.drop("DESTINATION_AIRPORT", "flight_date", "sched_dep_min", "SCHEDULED_TIME")
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Possible connections at each airport and carrier, and how many of them passengers would have missed."""
+    flights = wx.with_trip_times(pipeline.cleaned_flights(spark, root), read_table(spark, root, "airport_zones"))
+    return sequence.missed_connections(flights)
+
+
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of flights with a weather reading: overall, at mapped airports, and per mapped airport."""
     return wx.coverage(weather_flights(spark, root), station_map(spark, root))

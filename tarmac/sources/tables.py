@@ -41,22 +41,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, h
     return reader.csv(path)
 
 
-def read_csv_by_name(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
-    """Read CSV files whose headers differ, aligning columns by name; absent columns are NULL.
-
-    One read per file group, so each file's own header decides the column positions.
-    """
-    frames = []
-    for p in paths:
-        df = spark.read.option("header", True).csv(p)
-        frames.append(df.select([F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c)
-                                 for c in columns]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def freeze_schema(df: DataFrame) -> str:
     """The schema as JSON, to store beside the data and reuse on later reads."""
     return df.schema.json()
