@@ -54,6 +54,11 @@ def split_column(key: list[str] = BUSINESS_KEY, train: float = 0.8, seed: int =
     return F.when(key_uniform(key, seed) < F.lit(train), "train").otherwise("test")
 
 
+def positive_rates(rows: DataFrame) -> DataFrame:
+    """Size and share of late flights of each part of a split: ``split, flights, positive_rate``."""
+    return rows.groupBy("split").agg(F.count(F.lit(1)).alias("flights"), F.avg("is_delayed").alias("positive_rate"))
+
+
 def _key_cols(name: str):
     k1, k2 = LOOKUPS[name]
     return F.col(k1).cast("string").alias("key1"), (F.col(k2).cast("string") if k2 else F.lit(None).cast("string")).alias("key2")
