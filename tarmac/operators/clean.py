@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.domain import BUSINESS_KEY, CAUSE_COLUMNS, DELAY_THRESHOLD
 from tarmac.functions import flight as fx
+from tarmac.operators.enrich import sized_broadcast
+
+
+def key_hash(key: list[str] = BUSINESS_KEY) -> list[Column]:
+    """128 bits that stand for a key, as columns ``_high, _low``."""
+    return [F.xxhash64(*key).alias("_high"), F.xxhash64(F.lit(1), *key).alias("_low")]
+
+
+def drop_repeats(df: DataFrame, repeated: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:
+    """The same rows as :func:`dedupe` gives, when the keys of several rows are known beforehand.
+
+    ``repeated`` has their :func:`key_hash`.  Only rows with such a key are compared; all others pass without a shuffle.
+    """
+    hashed = df.select("*", *key_hash(key))
+    repeated = sized_broadcast(repeated.select("_high", "_low"))
+    once = hashed.join(repeated, ["_high", "_low"], "left_anti").select(df.columns)
+    return once.union(dedupe(hashed.join(repeated, ["_high", "_low"], "left_semi").select(df.columns), key))
 
 
 # Column names are case-insensitive, so the decoded reason cannot share the raw code's name.

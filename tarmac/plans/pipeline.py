@@ -115,26 +115,30 @@ def cleaned_flights(spark: SparkSession, root: str, min_agreement: float = 99.0,
             warnings.warn(message, StageCheckWarning, stacklevel=2)
         raw, airlines, airports = (read_flights(spark, root), read_table(spark, root, "airlines"),
                                    read_table(spark, root, "airports"))
+        seen = {name: Observation(name) for name in ("raw", "codes_repaired", "keys")}
+        rows_of = lambda df, name: df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
+        # First the keys alone, to find those of several rows; so whole rows need no shuffle later.
+        keys = rows_of(resolve.apply_mapping(rows_of(raw, "raw"), code_map(spark, root)), "codes_repaired").groupBy(
+            *clean.key_hash()).agg(F.count(F.lit(1)).alias("rows"))
+        rows_of(keys, "keys").where("rows > 1").write.mode("overwrite").parquet(f"{path}_repeated_keys")
+        repeated = spark.read.parquet(f"{path}_repeated_keys")
         steps = {
-            "codes_repaired": lambda df: resolve.apply_mapping(df, code_map(spark, root)),
-            "deduplicated": clean.dedupe,
+            "deduplicated": lambda df: clean.drop_repeats(df, repeated),
             "outcomes": clean.with_status,
             "times": clean.with_times,
             "dimensions": clean.with_dimensions,
             "airlines_joined": lambda df: enrich.enrich_airlines(df, airlines),
             "airports_joined": lambda df: enrich.enrich_airports(df, airports),
         }
-        counted = {"raw": Observation("raw")}
-        curated = raw.observe(counted["raw"], F.count(F.lit(1)).alias("rows"))
+        counted, curated = {"raw": seen["raw"], "codes_repaired": seen["codes_repaired"]}, repaired_flights(spark, root)
         for name, step in steps.items():
             counted[name], curated = Observation(name), step(curated)
             extra = enrich.unmatched_counts(curated) if name == "airports_joined" else []
             curated = curated.observe(counted[name], F.count(F.lit(1)).alias("rows"), *extra)
         curated.write.mode("overwrite").partitionBy("MONTH").parquet(path)
         a = counted["airports_joined"].get
-        rows = {name: seen.get["rows"] for name, seen in counted.items()} | {"stored": spark.read.parquet(path).count()}
-        keys = repaired_flights(spark, root).select(*BUSINESS_KEY).distinct().count()
-        ledger = [(i, name, n, keys - rows["codes_repaired"] if name == "deduplicated" else 0)
+        rows = {name: count.get["rows"] for name, count in counted.items()} | {"stored": spark.read.parquet(path).count()}
+        ledger = [(i, name, n, seen["keys"].get["rows"] - rows["codes_repaired"] if name == "deduplicated" else 0)
                   for i, (name, n) in enumerate(rows.items(), start=1)]
         check_ledger(ledger)
         spark.createDataFrame(ledger, LEDGER).repartition(1).write.mode("overwrite").parquet(f"{path}_ledger")
