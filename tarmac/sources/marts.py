@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tarmac.session import ship_library
+from tarmac.sources.documents import DocumentFiles, count_documents, index_collection, read_collection
 from tarmac.sources.tables import RowContractError
 from tarmac.sources.versions import NoSuchVersionError, read_version, replace_table
 
+#: Columns by which pages look documents up, if a mart has them.
+LOOKUP_KEYS = ["route", "airport_code", "airline_code", "origin", "destination"]
+
 
 def write_marts(marts: dict[str, DataFrame], root: str, files_per_mart: int = 1) -> dict[str, int]:
     """Make each mart the new version of the table ``root/<name>`` (few files: marts are small); return row counts."""
@@ -53,22 +58,29 @@ def to_documents(df: DataFrame, collection: str) -> DataFrame:
                      F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("document"))
 
 
-def export_documents(marts: dict[str, DataFrame], target: str) -> DataFrame:
+def export_documents(marts: dict[str, DataFrame], target: str, target_format: str = DocumentFiles.name(),
+                     documents_per_file: int = 500) -> DataFrame:
     """Replace each collection under ``target`` with the documents of its mart, reconciling counts.
 
-    A collection is a folder of JSON-lines files written in overwrite mode, so nothing of an
-    earlier export survives.  The written document count must equal the mart's row count.
+    ``target_format`` names the Spark data source that writes them, each collection to an address of its own.  By
+    default collections are files with an index by airline, airport and route; documents with the same key are put
+    next to each other, so a lookup reads few of them.  Returns ``collection, document`` as stored; another
+    target's documents come as they were sent.
     """
     spark = next(iter(marts.values())).sparkSession
+    ship_library(spark)
+    spark.dataSource.register(DocumentFiles)
     out = None
     for name, df in marts.items():
-        expected = Observation(f"docs_expected_{name}")
-        docs = to_documents(df.observe(expected, F.count(F.lit(1)).alias("rows")), name)
-        path = f"{target.rstrip('/')}/{name}"
-        docs.select("document").write.mode("overwrite").text(path)
-        written = spark.read.text(path).count()
-        if written != expected.get["rows"]:
-            raise RowContractError(f"collection {name}: {written} documents for {expected.get['rows']} rows")
-        back = spark.read.text(path).select(F.lit(name).alias("collection"), F.col("value").alias("document"))
-        out = back if out is None else out.unionByName(back)
+        expected, path = df.count(), f"{target.rstrip('/')}/{name}"
+        keys = [c for c in LOOKUP_KEYS if c in df.columns]
+        placed = df.repartitionByRange(expected // documents_per_file + 1, *keys[:1]) if keys else df.coalesce(1)
+        sent = to_documents(placed, name)
+        sent.select("document").write.format(target_format).mode("overwrite").save(path)
+        if target_format == DocumentFiles.name():
+            if count_documents(path) != expected:
+                raise RowContractError(f"collection {name}: {count_documents(path)} documents for {expected} rows")
+            index_collection(spark, path, keys)
+            sent = read_collection(spark, path).select(F.lit(name).alias("collection"), "document")
+        out = sent if out is None else out.unionByName(sent)
     return out
