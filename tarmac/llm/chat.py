@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import ship_library
 
 Turn = dict[str, str]
 Template = Callable[[list[Turn]], str]

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
 import string
-import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +14,6 @@ from tarmac.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
-_SHIPPED: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, for the operators that run Python there."""
-    app = spark.sparkContext.applicationId
-    if app not in _SHIPPED:
-        package = Path(__file__).resolve().parents[1]
-        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
-        spark.sparkContext.addPyFile(archive)
-        _SHIPPED.add(app)
-
-
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import connected_components, ship_library, stored
+from tarmac.llm.common import connected_components, stored
+from tarmac.session import ship_library
 from tarmac.sources.tables import read_table
 
 WORDS_PER_RUN = 5

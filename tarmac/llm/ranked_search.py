@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import ship_library, stored, term_table
+from tarmac.llm.common import stored, term_table
+from tarmac.session import ship_library
 from tarmac.sources.tables import read_table
 
 TOP = 10

@@ -112,7 +112,8 @@ def near_fingerprints(queries: DataFrame, all_of_them: DataFrame, radius: int =
     changed = [F.col(f"query{half}").bitwiseXOR(F.col(f"other{half}")) for half in (0, 1)]
     bits = F.bit_count(changed[0]) + F.bit_count(changed[1])
     first = F.coalesce(*[F.when(F.bit_count(bits_of(changed, block)) <= FLIPS, n) for n, block in enumerate(blocks)])
-    found = keyed(queries, "query", FLIPS).join(keyed(all_of_them, "other", 0), "_key").where(
+    # Keys are many for each row, which the planner doesn't see: a broadcast of them would grow with the table.
+    found = keyed(queries, "query", FLIPS).hint("merge").join(keyed(all_of_them, "other", 0), "_key").where(
         (bits <= radius) & (first == F.col("_key").bitwiseAND(F.lit(255))))
     return found.select(F.concat(_digits(F.col("query0")), _digits(F.col("query1"))).alias("query"),
                         F.concat(_digits(F.col("other0")), _digits(F.col("other1"))).alias("fingerprint"), bits.alias("bits"))

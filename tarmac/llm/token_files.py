@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.common import ship_library
-from tarmac.session import work_dir
+from tarmac.session import ship_library, work_dir
 from tarmac.sources.tables import read_table
 
 #: Words whose ids a Python worker remembers; it starts anew when there are more.
@@ -166,7 +165,8 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
                         "doc_id": np.array(doc_ids[at:at + 10_000]), "start": a + part["base"], "n_tokens": b - a,
                         "ids_crc32": pa.array(sums, pa.int64())})
 
-    return parts.repartition("part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With a number of partitions given, Spark doesn't merge the short list into one task.
+    return parts.repartition(max(1, parts.count()), "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenize_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:

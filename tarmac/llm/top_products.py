@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import ship_library, stored
+from tarmac.llm.common import stored
+from tarmac.session import ship_library
 from tarmac.sources.tables import read_table
 
 #: Vectors of a bucket and queries of a block: what one task holds at a time.
@@ -77,11 +78,12 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; ``is_query`` is a condition
     on ``vec_id``.  Returns ``query_id, rank, vec_id, score``, ranks from 1, ties to the smaller
-    vec_id; fewer ranks where there are fewer vectors.  NULL vectors, vectors with a NULL and those
-    of another number of components than most have take no part.  An empty table gives no rows.
+    vec_id; fewer ranks where there are fewer vectors.  NULL vectors, vectors with a NULL, those without
+    a vec_id and those of another number of components than most have take no part.  Rows that repeat
+    a vec_id are candidates one by one, but never for their own id.  An empty table gives no rows.
     """
     ship_library(vectors.sparkSession)
-    valid = vectors.where("vector is not null and not exists(vector, x -> x is null)").select(
+    valid = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)").select(
         "vec_id", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
     widths = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n")
     width = (widths.first() or [0])[0]
@@ -91,6 +93,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     wanted = max(1, -(-valid.count() // BUCKET))
     valid = stored(valid.repartitionByRange(wanted, F.desc("length"), F.xxhash64("vec_id"))
                    .withColumn("bucket", F.spark_partition_id()), "length-buckets")
+    longest = valid.groupBy("bucket").agg(F.max("length").alias("longest"))  # one row per bucket
     last_bucket = valid.agg(F.max("bucket")).first()[0] or 0
     queries = valid.where(is_query)
     blocks = max(1, -(-queries.count() // BLOCK))
@@ -111,6 +114,9 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
         """Queries against buckets ``first`` to ``last``: the few queries travel, in blocks, to every bucket."""
         sent = asked.select("vec_id", "vector", "length", "least", "block",
                             F.explode(F.sequence(F.lit(first), F.lit(last))).alias("bucket"))
+        # A query stays away from buckets whose longest vector can't reach its least score; scores are whole numbers.
+        reach = F.col("length") * F.col("longest") * (1 + 1e-9) + 0.5 >= F.col("least")
+        sent = sent.join(longest, "bucket").where(reach).drop("longest")
         sent = sent.toDF(*sent.columns)  # columns of their own, as both sides come from one table
         among = valid.where(F.col("bucket").between(first, last)).select(
             "vec_id", "vector", "length", "bucket",

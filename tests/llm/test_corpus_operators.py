@@ -127,6 +127,7 @@ def test_top_products_equal_brute_force(spark, monkeypatch, spread):
     vectors = np.floor(rng.normal(size=(300, 8)) * rng.integers(1, spread + 1, (300, 1)) * 20).astype(int)
     vectors[:60] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1, None] * 4)]
+    rows.append((None, [1] * 8))
     got = sorted(map(tuple, top_products.top_products(
         spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id % 10 = 0").collect()))
     want = []
