@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.domain import BUSINESS_KEY, CAUSE_COLUMNS
 from tarmac.functions.numeric import pct, ratio, round_ratio
 
 ROTATION_FIELDS = {"leg_number": "int", "prev_arr_delay": "int", "prev_sched_arr_min": "int",
@@ -99,6 +100,25 @@ def rate_by_position(rot: DataFrame, max_leg: int = 8) -> DataFrame:
                     round_ratio("_s", "_n").alias("avg_arr_delay")))
 
 
+def cascades(rot: DataFrame) -> DataFrame:
+    """Unbroken runs of late legs within an aircraft's day, each under the flight that started it.
+
+    Adds to that flight's business key and tail number: ``legs``, the first leg's ``root_delay``, the others'
+    ``later_delay`` and ``root_cause``, the first leg's cause with most minutes.
+    """
+    day = ["TAIL_NUMBER", "flight_date"]
+    late = rot.where("TAIL_NUMBER is not null and is_delayed = 1")
+    # In a run, leg numbers and the count of late legs grow together, so their difference names the run.
+    run = F.col("leg_number") - F.row_number().over(Window.partitionBy(*day).orderBy("leg_number"))
+    most = F.greatest(*CAUSE_COLUMNS)
+    cause = F.coalesce(*[F.when((most > 0) & (F.col(c) == most), c.removeprefix("delay_")) for c in CAUSE_COLUMNS])
+    first = F.min(F.struct("leg_number", *BUSINESS_KEY, F.col("ARRIVAL_DELAY").alias("root_delay"), cause.alias("root_cause")))
+    runs = late.withColumn("_run", run).groupBy(*day, "_run").agg(
+        first.alias("_first"), F.count("*").cast("int").alias("legs"), F.sum("ARRIVAL_DELAY").alias("_minutes"))
+    return runs.select(*[f"_first.{c}" for c in BUSINESS_KEY], "TAIL_NUMBER", "legs", "_first.root_delay",
+                       (F.col("_minutes") - F.col("_first.root_delay")).alias("later_delay"), "_first.root_cause")
+
+
 def missed_connections(flights: DataFrame, least: int = 45, most: int = 180, needed: int = 30) -> DataFrame:
     """Connections per airport and carrier, and those missed: ``airport_code, airline_code, connections, missed, missed_pct``.
 
