@@ -10,8 +10,6 @@ if it is low, only the vector's length is tested.  Products of what remains are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
