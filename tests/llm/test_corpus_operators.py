@@ -102,6 +102,14 @@ def test_chat_round_trip_and_rewriting_template(spark):
     assert all(r["rewrites"] and r["loss"] == [] for r in chat.format_chats(turns, last_only).collect())
 
 
+def test_rows_without_a_conversation_form_one(spark):
+    turns = spark.createDataFrame([(None, 2, "assistant", "b"), (None, 1, "user", "a"), (5, 1, "user", None)],  # made-up turns
+                                  "conv_id long, turn int, role string, text string")
+    got = {r["conv_id"]: r["formatted"] for r in chat.format_chats(turns).collect()}
+    assert got == {None: chat.inst_template([{"role": "user", "text": "a"}, {"role": "assistant", "text": "b"}]),
+                   5: chat.inst_template([{"role": "user", "text": ""}])}
+
+
 def test_token_files_round_trip(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, at, want = Tokenizer.from_file(path), 0, []
