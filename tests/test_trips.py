@@ -38,6 +38,25 @@ def test_hourly_weather_by_local_or_utc_hour(spark):
     assert wx.attach_weather(flight, hourly, zone="tz").first()["temp_c"] == 1
 
 
+@pytest.mark.parametrize("most", [1_000_000, 1])
+def test_weather_joins_flights_without_sorting_them(spark, monkeypatch, capsys, most):
+    monkeypatch.setattr(wx, "MAX_BROADCAST_HOURS", most, raising=False)
+    flights = spark.range(50).select(F.lit("AAA").alias("ORIGIN_AIRPORT"), F.lit(dt.date(2015, 1, 1)).alias("flight_date"),
+                                     (F.col("id") % 30).cast("int").alias("sched_dep_hour"))
+    hourly = spark.range(24).select(F.lit("AAA").alias("airport"), F.lit(dt.date(2015, 1, 1)).alias("obs_date"), F.col("id").cast("int").alias("obs_hour"),
+                                    *[F.col("id").cast("double").alias(c) for c in wx.WEATHER_COLUMNS])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the weather were too large for Spark to send by itself
+    try:
+        joined = wx.attach_weather(flights, hourly)
+        joined.explain()
+        assert "Sort" not in capsys.readouterr().out
+        assert sorted((r["sched_dep_hour"], r["temp_c"]) for r in joined.collect()) == sorted(
+            (i % 30, float(i % 30) if i % 30 < 24 else None) for i in range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_latest_reports_equal_brute_force(spark):
     minutes = [0, 1, 59, 60, 119, 120, 121, 180, 239, 240, 241, 500]
     reports = [("S1", m, float(m), 1.0) for m in minutes] + [("S1", 60, None, 7.0), ("S1", 60, 5.0, None), ("S2", 100, 1.0, 1.0)]
